@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import summaries
+from txnrisk.config import scratch_path
+from txnrisk.operators import features, history, quality, ranking, summaries
 from txnrisk.sources import tables
 
 
@@ -108,3 +109,66 @@ def channel_category_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_counts(spark: SparkSession, base: str) -> DataFrame:
     return summaries.daily_counts(_tx(spark, base))
+
+
+# ---------------------------------------------------------------- quality and features
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quality_report(_tx(spark, base))
+
+
+def null_counts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.null_counts(_tx(spark, base))
+
+
+def validate_and_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted rows; the quarantine and its per-reason counts are written beside them."""
+    from txnrisk.sources.files import write_validation
+
+    return write_validation(_tx(spark, base), scratch_path(spark, "validated"))
+
+
+def enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return features.enrich(_tx(spark, base))
+
+
+def scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return features.scorecard(_tx(spark, base))
+
+
+def time_split_stats(spark: SparkSession, base: str) -> DataFrame:
+    return features.time_split_stats(_tx(spark, base))
+
+
+def class_weights(spark: SparkSession, base: str) -> DataFrame:
+    return features.class_weights(_tx(spark, base))
+
+
+# ---------------------------------------------------------------- history and ranking
+
+def card_txn_count_24h(spark: SparkSession, base: str) -> DataFrame:
+    return history.card_txn_count_24h(_tx(spark, base))
+
+
+def card_minutes_since_last(spark: SparkSession, base: str) -> DataFrame:
+    return history.card_minutes_since_last(_tx(spark, base))
+
+
+def card_amount_vs_avg(spark: SparkSession, base: str) -> DataFrame:
+    return history.card_amount_vs_avg(_tx(spark, base))
+
+
+def card_history_features(spark: SparkSession, base: str) -> DataFrame:
+    return history.card_history_features(_tx(spark, base))
+
+
+def channel_category_rank(spark: SparkSession, base: str) -> DataFrame:
+    return ranking.channel_category_rank(_tx(spark, base))
+
+
+def daily_trend(spark: SparkSession, base: str) -> DataFrame:
+    return ranking.daily_trend(_tx(spark, base))
+
+
+def report_sample_by_label(spark: SparkSession, base: str) -> DataFrame:
+    return ranking.sample_by_label(_tx(spark, base))
