@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.config import scratch_path
-from txnrisk.operators import features, history, quality, ranking, summaries
+from txnrisk.operators import approx, evaluation, features, history, quality, ranking, summaries
 from txnrisk.sources import tables
 
 
@@ -172,3 +172,50 @@ def daily_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def report_sample_by_label(spark: SparkSession, base: str) -> DataFrame:
     return ranking.sample_by_label(_tx(spark, base))
+
+
+# ---------------------------------------------------------------- score evaluation and sketches
+
+def _scores(spark: SparkSession, base: str) -> DataFrame:
+    return tables.txn_scores(spark, base)
+
+
+def _eval_tx(spark: SparkSession, base: str) -> DataFrame:
+    return tables.card_txns(spark, base, ["transaction_id", "amount", "is_fraud"])
+
+
+def model_auc(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.model_auc(_scores(spark, base), _eval_tx(spark, base))
+
+
+def review_queue(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.review_queue(_scores(spark, base), _eval_tx(spark, base))
+
+
+def review_queue_approx(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.review_queue_approx(_scores(spark, base), _eval_tx(spark, base))
+
+
+def queue_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.queue_metrics(_scores(spark, base), _eval_tx(spark, base))
+
+
+def confusion_top1(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.confusion_top1(_scores(spark, base), _eval_tx(spark, base))
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.compare_models(_scores(spark, base), _eval_tx(spark, base))
+
+
+def scorecard_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    scored = features.scorecard(_tx(spark, base))
+    return evaluation.scorecard_evaluation(scored, features.split_column() == "test")
+
+
+def approx_distinct_cards_by_merchant(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_cards_by_merchant(tables.card_txns(spark, base, ["merchant_id", "card_id"]))
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_amount_quantiles(tables.card_txns(spark, base, ["merchant_category", "amount"]))
