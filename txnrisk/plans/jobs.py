@@ -9,10 +9,13 @@ the written data read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
-from txnrisk.operators import approx, evaluation, features, history, quality, ranking, summaries
-from txnrisk.sources import tables
+from txnrisk.operators import (
+    approx, evaluation, features, history, insights, merge, profiles, quality, ranking, summaries,
+)
+from txnrisk.sources import catalog, feed, files, tables, zones
 
 
 def _tx(spark: SparkSession, base: str) -> DataFrame:
@@ -123,9 +126,7 @@ def null_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_and_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Accepted rows; the quarantine and its per-reason counts are written beside them."""
-    from txnrisk.sources.files import write_validation
-
-    return write_validation(_tx(spark, base), scratch_path(spark, "validated"))
+    return files.write_validation(_tx(spark, base), scratch_path(spark, "validated"))
 
 
 def enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -219,3 +220,150 @@ def approx_distinct_cards_by_merchant(spark: SparkSession, base: str) -> DataFra
 
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_amount_quantiles(tables.card_txns(spark, base, ["merchant_category", "amount"]))
+
+
+# ---------------------------------------------------------------- landed feed
+
+def _lines(spark: SparkSession, base: str) -> DataFrame:
+    return tables.txn_lines(spark, base)
+
+
+def parse_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed feed rows; the parse is written once, malformed lines in their own partition."""
+    parsed = files.write_parquet(feed.parse_lines(_lines(spark, base)), scratch_path(spark, "feed-parsed"),
+                                 ["malformed"])
+    return parsed.select(*feed.FEED_COLUMNS)
+
+
+def read_back_counts(spark: SparkSession, base: str) -> DataFrame:
+    return feed.read_back_counts(_lines(spark, base))
+
+
+def file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return feed.file_inventory(_lines(spark, base))
+
+
+def ingest_raw(spark: SparkSession, base: str) -> DataFrame:
+    landed = zones.ingest_raw(spark, tables.table_path(base, "txn_lines"), scratch_path(spark, "zones"),
+                              "transactions_feed")
+    return landed.select("file_name", "line_no", "line")
+
+
+def merge_feed_into_store(spark: SparkSession, base: str) -> DataFrame:
+    """The transactions table after upserting the feed, written as a new version."""
+    root = scratch_path(spark, "store")
+    parsed = files.write_parquet(feed.parse_lines(_lines(spark, base)), f"{root}/feed", ["malformed"])
+    rows = feed.feed_rows(parsed)
+    quarantine = parsed.filter(F.col("malformed") | F.col("transaction_id").isNull()).select(
+        "file_name", "line_no", F.coalesce("reason", F.lit("missing_transaction_id")).alias("reason"), "line")
+    quarantine.write.mode("overwrite").parquet(f"{root}/feed_quarantine")
+    merged = merge.merge_feed(_tx(spark, base), rows)
+    return files.write_parquet(merged, f"{root}/transactions/version=1")
+
+
+def incremental_profile_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles after the feed merge, recomputing only the cards the feed touched."""
+    root = scratch_path(spark, "profiles")
+    stored = _tx(spark, base)
+    current = profiles.write_sorted_by_key(summaries.card_risk_profile(stored), "card_id", f"{root}/v1")
+    latest = merge.latest_feed_versions(feed.feed_rows(feed.parse_lines(_lines(spark, base))))
+    latest = files.write_parquet(latest, f"{root}/feed_latest")
+    merged = merge.merge_latest(stored, latest)
+    touched = merge.touched_cards(stored, latest)
+    refreshed = merge.refresh_profiles(current, merged, touched)
+    return profiles.write_sorted_by_key(refreshed, "card_id", f"{root}/v2")
+
+
+# ---------------------------------------------------------------- profile store
+
+def _store(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.apply_cells(tables.profile_cells(spark, base))
+
+
+def card_profile_load(spark: SparkSession, base: str) -> DataFrame:
+    profile = summaries.card_risk_profile(_tx(spark, base))
+    return profiles.write_sorted_by_key(profile, "card_id", scratch_path(spark, "card-profiles"))
+
+
+def card_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.write_sorted_by_key(_store(spark, base), "row_key", scratch_path(spark, "profile-store"))
+
+
+def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
+    keys = (tables.card_txns(spark, base, ["card_id", "is_fraud"]).filter(F.col("is_fraud") == 1)
+            .select(F.col("card_id").alias("row_key")))
+    return profiles.lookup(_store(spark, base), keys)
+
+
+def profile_scan(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.scan(_store(spark, base))
+
+
+def high_risk_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.filter_flag(_store(spark, base)).select("row_key", "risk_flag", "fraud_txns", "has_flag")
+
+
+def profile_count(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.count_keys(_store(spark, base))
+
+
+# ---------------------------------------------------------------- insights and reconciliation
+
+def reconcile_channel(spark: SparkSession, base: str) -> DataFrame:
+    return insights.reconcile_channel(_tx(spark, base))
+
+
+def segment_shares(spark: SparkSession, base: str) -> DataFrame:
+    return insights.segment_shares(_tx(spark, base))
+
+
+def concentration_top3(spark: SparkSession, base: str) -> DataFrame:
+    return insights.concentration(_tx(spark, base))
+
+
+def night_vs_day(spark: SparkSession, base: str) -> DataFrame:
+    return insights.night_vs_day(_tx(spark, base))
+
+
+def rate_spread(spark: SparkSession, base: str) -> DataFrame:
+    return insights.rate_spread(_tx(spark, base))
+
+
+def headline_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return insights.headline_kpis(_tx(spark, base))
+
+
+def report_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """The seven checks, written once; failed checks are logged as a warning."""
+    checks = files.write_parquet(insights.reconcile_totals(_tx(spark, base)), scratch_path(spark, "reconciliation"))
+    insights.signal_failures(checks)
+    return checks
+
+
+# ---------------------------------------------------------------- writers and catalog
+
+def pig_channel_crosscheck(spark: SparkSession, base: str) -> DataFrame:
+    """The channel cross-check written as headerless comma-delimited text, read back."""
+    return files.write_delimited(summaries.channel_crosscheck(_tx(spark, base)),
+                                 scratch_path(spark, "channel-crosscheck"))
+
+
+def write_processed_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return files.write_processed(features.enrich(_tx(spark, base)), scratch_path(spark, "processed"))
+
+
+def describe_transactions(spark: SparkSession, base: str) -> DataFrame:
+    _tx(spark, base).createOrReplaceTempView("transactions")
+    return catalog.describe_columns(spark, "transactions")
+
+
+def reload_months(spark: SparkSession, base: str) -> DataFrame:
+    """Load the month table from all rows, then reload January from the validated rows."""
+    root = scratch_path(spark, "months")
+    table = "transactions_by_month_" + root.rsplit("-", 1)[-1]
+    catalog.create_month_table(spark, table, location=f"{root}/table")
+    tx = _tx(spark, base)
+    catalog.load_by_month(tx, table)
+    accepted = files.write_validation(tx, f"{root}/validated")
+    catalog.load_by_month(accepted.filter(F.month("transaction_ts") == 1), table)
+    return catalog.partition_rows(spark, table)

@@ -34,3 +34,35 @@ def write_validation(tx: DataFrame, path: str) -> DataFrame:
     quarantine = rows.filter(F.col("status") == "quarantined")
     reason_counts(quarantine).coalesce(1).write.mode("overwrite").parquet(f"{path}/reason_counts")
     return rows.filter(F.col("status") == "accepted").drop("status", "reason")
+
+
+CROSSCHECK_SCHEMA = "channel string, txns long, fraud_txns long, fraud_amount double"
+
+
+def write_delimited(df: DataFrame, path: str, schema: str = CROSSCHECK_SCHEMA) -> DataFrame:
+    """Write a small result as one headerless comma-delimited file and read it back typed.
+
+    Only for results bounded by a fixed domain (here one row per channel), so
+    a single output file is safe.
+    """
+    df.coalesce(1).write.mode("overwrite").option("header", False).csv(path)
+    return df.sparkSession.read.schema(schema).option("header", False).csv(path)
+
+
+PROCESSED_COLUMNS = [
+    "transaction_id", "transaction_ts", "card_id", "customer_age", "customer_state", "merchant_id",
+    "merchant_category", "channel", "amount", "card_present", "distance_from_home_km", "txn_count_24h",
+    "minutes_since_last_txn", "is_international", "amount_vs_card_avg", "is_fraud", "txn_hour", "txn_month",
+    "txn_dow", "txn_date", "is_night", "high_velocity", "rapid_repeat", "amount_band",
+]
+
+
+def write_processed(enriched: DataFrame, path: str) -> DataFrame:
+    """Enriched rows without ``log_amount`` as Parquet partitioned by ``txn_month``, replacing ``path``.
+
+    No shuffle precedes the write: each task writes the month folders its
+    own rows fall in (Spark sorts a task's rows by month before writing), so
+    a month is written by many tasks in parallel rather than by one.
+    """
+    written = write_parquet(enriched.drop("log_amount"), path, ["txn_month"])
+    return written.select(*PROCESSED_COLUMNS)
