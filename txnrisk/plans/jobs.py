@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
 from txnrisk.operators import (
-    approx, evaluation, features, history, insights, merge, profiles, quality, ranking, summaries,
+    approx, evaluation, features, history, insights, merge, models, profiles, quality, ranking, summaries,
 )
 from txnrisk.sources import catalog, feed, files, tables, zones
 
@@ -367,3 +367,43 @@ def reload_months(spark: SparkSession, base: str) -> DataFrame:
     accepted = files.write_validation(tx, f"{root}/validated")
     catalog.load_by_month(accepted.filter(F.month("transaction_ts") == 1), table)
     return catalog.partition_rows(spark, table)
+
+
+# ---------------------------------------------------------------- risk models
+
+_FITTED: dict[tuple[str, str, str], str] = {}
+
+
+def fitted_model(spark: SparkSession, base: str, kind: str):
+    """Fit (or reuse) a model of ``kind`` on ``base``; the pipeline with its encoders is saved for reuse."""
+    key = (spark.sparkContext.applicationId, base, kind)
+    path = _FITTED.get(key)
+    if path is None:
+        path = models.save(models.train(_tx(spark, base), kind), scratch_path(spark, f"model-{kind}"))
+        _FITTED[key] = path
+    return models.load(path)
+
+
+def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    return models.feature_vectors(_tx(spark, base))
+
+
+def train_logistic(spark: SparkSession, base: str) -> DataFrame:
+    return models.score_test(fitted_model(spark, base, "logistic"), _tx(spark, base))
+
+
+def train_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    return models.score_test(fitted_model(spark, base, "random_forest"), _tx(spark, base))
+
+
+def train_gbt(spark: SparkSession, base: str) -> DataFrame:
+    return models.score_test(fitted_model(spark, base, "gbt"), _tx(spark, base))
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    fitted = {"random_forest": fitted_model(spark, base, "random_forest"), "gbt": fitted_model(spark, base, "gbt")}
+    return models.feature_importance(fitted, spark)
+
+
+def logistic_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    return models.logistic_coefficients(fitted_model(spark, base, "logistic"), spark)
