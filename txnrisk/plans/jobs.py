@@ -15,6 +15,7 @@ from txnrisk.config import scratch_path
 from txnrisk.operators import (
     approx, evaluation, features, history, insights, merge, models, profiles, quality, ranking, summaries,
 )
+from txnrisk.plans import pipeline
 from txnrisk.sources import catalog, feed, files, tables, zones
 
 
@@ -407,3 +408,27 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, base: str) -> DataFrame:
     return models.logistic_coefficients(fitted_model(spark, base, "logistic"), spark)
+
+
+# ---------------------------------------------------------------- whole jobs
+
+def sql_report_run(spark: SparkSession, base: str) -> DataFrame:
+    """The eight SQL reports written as CSV files; returns (report, path, rows)."""
+    return pipeline.run_sql_report_job(spark, _tx(spark, base), scratch_path(spark, "sql-reports"))
+
+
+def fraud_analysis_run(spark: SparkSession, base: str) -> DataFrame:
+    """The whole batch analysis; returns the metrics document."""
+    return pipeline.run_fraud_analysis(spark, _tx(spark, base), tables.state_regions(spark, base),
+                                       scratch_path(spark, "fraud-analysis"))
+
+
+def write_run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The metrics document of a whole run, as written and read back."""
+    return fraud_analysis_run(spark, base)
+
+
+def land_and_analyse_run(spark: SparkSession, base: str) -> DataFrame:
+    """Land the feed, audit it, merge it into the table and run the batch analysis."""
+    return pipeline.land_and_analyse(spark, pipeline.feed_source_path(base), _tx(spark, base),
+                                     tables.state_regions(spark, base), scratch_path(spark, "land-and-analyse"))
