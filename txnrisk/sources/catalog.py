@@ -32,7 +32,12 @@ def register_external_csv(spark: SparkSession, table: str, location: str) -> Non
     """A table over a folder of header CSV files, columns declared by position.
 
     Dropping the table leaves the files in place. Unparsable cells read as NULL.
+    An existing table is pointed at ``location`` if it named another folder.
     """
+    if spark.catalog.tableExists(table.replace("`", "")):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table.replace("`", ""))
+        return
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns()}) USING csv "
         f"OPTIONS (header 'true', mode 'PERMISSIVE', timestampNTZFormat '{CSV_TIMESTAMP_FORMAT}') "
