@@ -39,3 +39,22 @@ def test_summary_matches_reference_sql(spark, sf001, name, job, query, ordered):
 @pytest.mark.parametrize("name,job,query,ordered", CASES, ids=[c[0] for c in CASES])
 def test_summary_matches_on_odd_rows(spark, odd, name, job, query, ordered):
     assert_same(job(spark, odd), odd, query, ordered=ordered)
+
+
+def test_shared_scan_summaries_equal_single_ones(spark, odd):
+    from pyspark.sql import functions as F
+
+    from txnrisk.functions.features import age_group
+    from txnrisk.operators import summaries
+    from txnrisk.sources import tables
+    tx = tables.card_txns(spark, odd)
+    segs = {"merchant_category": F.col("merchant_category"), "channel": F.col("channel"),
+            "age_group": age_group("customer_age"), "txn_hour": F.hour("transaction_ts")}
+    measures = summaries.segment_measures(tx, segs)
+    pairs = [("merchant_category", summaries.category_summary(tx), True),
+             ("channel", summaries.channel_summary(tx), True),
+             ("age_group", summaries.age_summary(tx), False),
+             ("txn_hour", summaries.hour_summary(tx), True)]
+    for key, single, amount in pairs:
+        shared = summaries.segment_summary(measures, list(segs), key, "labelled", amount)
+        assert sorted(map(tuple, shared.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)

@@ -45,10 +45,19 @@ def fraud_summary(
     none); ``fraud_pct`` is 100 * frauds / rows or / labelled rows, rounded half
     up to 3 dp; ``fraud_amount`` sums fraud-row amounts exactly, 0 when none.
     """
+    grouped = tx.groupBy(*by).agg(*_measures())
+    keys = [c for c in grouped.columns if c not in _MEASURE_COLUMNS]
+    return finish_summary(grouped, keys, denominator, with_amount, order)
+
+
+_MEASURE_COLUMNS = ("txns", "fraud_txns", "_labelled", "_fraud_cents")
+
+
+def finish_summary(grouped: DataFrame, keys: Sequence[str], denominator: str = "labelled",
+                   with_amount: bool = True, order: Sequence[Column] | None = None) -> DataFrame:
+    """Turn aggregated measures (``txns, fraud_txns, _labelled, _fraud_cents``) into the summary columns."""
     if denominator not in ("rows", "labelled"):
         raise ValueError("denominator must be 'rows' or 'labelled'")
-    grouped = tx.groupBy(*by).agg(*_measures())
-    keys = [c for c in grouped.columns if c not in ("txns", "fraud_txns", "_labelled", "_fraud_cents")]
     den = F.col("txns") if denominator == "rows" else F.col("_labelled")
     cols = [F.col(k) for k in keys] + [
         F.col("txns"),
@@ -63,6 +72,26 @@ def fraud_summary(
     return out
 
 
+def segment_measures(tx: DataFrame, segments: dict[str, Column]) -> DataFrame:
+    """Measures for several one-key segmentations from a single scan (grouping sets).
+
+    Each input row is expanded once per segmentation inside the scanning task
+    and pre-aggregated there, so the data is read once for all of them.
+    ``gid`` tells the segmentations apart; see ``segment_summary``.
+    """
+    names = list(segments)
+    base = tx.select(*[e.alias(n) for n, e in segments.items()], "is_fraud", "amount")
+    return base.groupingSets([[n] for n in names], *names).agg(F.grouping_id().alias("gid"), *_measures())
+
+
+def segment_summary(measures: DataFrame, segments: Sequence[str], name: str, denominator: str = "labelled",
+                    with_amount: bool = True, order: Sequence[Column] | None = None) -> DataFrame:
+    """One segmentation's summary out of ``segment_measures`` output."""
+    n, i = len(segments), list(segments).index(name)
+    gid = (1 << n) - 1 - (1 << (n - 1 - i))
+    return finish_summary(measures.filter(F.col("gid") == gid), [name], denominator, with_amount, order)
+
+
 def _by_rate(key: Sequence[str]) -> list[Column]:
     return [F.col("fraud_pct").desc_nulls_last()] + [F.col(k).asc_nulls_first() for k in key]
 

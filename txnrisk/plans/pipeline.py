@@ -20,6 +20,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.features import age_group, amount_band
 from txnrisk.operators import evaluation, features, insights, models, quality, ranking, summaries
 from txnrisk.operators.merge import merge_feed
 from txnrisk.plans.reports import run_sql_reports, write_reports
@@ -45,18 +46,33 @@ def _rows(df: DataFrame) -> list[dict]:
     return [r.asDict(recursive=True) for r in df.collect()]
 
 
-def named_summaries(tx: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
-    """The eleven pipeline summaries."""
-    profile = summaries.card_risk_profile(tx)
+def segments() -> list[tuple]:
+    """The one-key pipeline summaries: output name, key column, key expression, ordered by rate or key."""
+    return [
+        ("category_summary", "merchant_category", F.col("merchant_category"), "rate"),
+        ("channel_summary", "channel", F.col("channel"), "rate"),
+        ("hour_summary", "txn_hour", F.hour("transaction_ts"), "key"),
+        ("state_summary", "customer_state", F.col("customer_state"), "rate"),
+        ("amount_band_summary", "amount_band", amount_band("amount"), "key"),
+        ("month_summary", "txn_month", F.month("transaction_ts"), "key"),
+        ("age_summary", "age_group", age_group("customer_age"), "key"),
+    ]
+
+
+def named_summaries(tx: DataFrame, regions: DataFrame, work: str) -> dict[str, DataFrame]:
+    """The eleven pipeline summaries; the seven one-key ones share one scan, written once under ``work``."""
+    specs = segments()
+    keys = [k for _, k, _, _ in specs]
+    measures = files.write_parquet(summaries.segment_measures(tx, {k: e for _, k, e, _ in specs}),
+                                   f"{work}/segment_measures")
+    out = {}
+    for name, key, _, order in specs:
+        by = ([F.col("fraud_pct").desc_nulls_last(), F.col(key).asc_nulls_first()] if order == "rate"
+              else [F.col(key).asc_nulls_first()])
+        out[name] = summaries.segment_summary(measures, keys, key, "labelled", name != "age_summary", by)
     return {
-        "category_summary": summaries.category_summary(tx),
-        "channel_summary": summaries.channel_summary(tx),
-        "hour_summary": summaries.hour_summary(tx),
-        "state_summary": summaries.state_summary(tx),
-        "amount_band_summary": summaries.amount_band_summary(tx),
-        "month_summary": summaries.month_summary(tx),
-        "age_summary": summaries.age_summary(tx),
-        "card_risk_profile": profile,
+        **out,
+        "card_risk_profile": summaries.card_risk_profile(tx),
         "channel_category_rank": ranking.channel_category_rank(tx),
         "daily_trend": ranking.daily_trend(tx),
         "region_summary": summaries.region_summary(tx, regions),
@@ -104,15 +120,16 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
     metrics["records"] = tx.count()
     clock.tick("read_and_count")
 
-    metrics["quality"] = _rows(quality.quality_report(tx))[0]
-    metrics["null_counts"] = {r["column_name"]: r["nulls"] for r in _rows(quality.null_counts(tx))}
+    counters = _rows(quality.quality_counters(tx))[0]
+    metrics["null_counts"] = {k[len("nulls_"):]: v for k, v in counters.items() if k.startswith("nulls_")}
+    metrics["quality"] = {k: v for k, v in counters.items() if not k.startswith("nulls_")}
     clock.tick("quality_checks")
 
     processed = files.write_processed(features.enrich(tx), f"{out}/processed")
     clock.tick("enrich_and_write_processed")
 
     base = processed.select(*PROCESSED_COLUMNS[:16])
-    paths = write_summaries(named_summaries(base, regions), f"{out}/summaries")
+    paths = write_summaries(named_summaries(base, regions, f"{out}/work"), f"{out}/summaries")
     metrics["summaries"] = paths
     metrics["card_risk_distribution"] = {
         r["risk_flag"]: r["cards"] for r in _rows(summaries.card_risk_distribution(summaries.card_risk_profile(base)))}
@@ -121,14 +138,14 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
 
     metrics["split"] = _rows(features.time_split_stats(base))
     metrics["class_weights"] = _rows(features.class_weights(base))
-    fitted = {}
-    for kind in model_kinds:
-        fitted[kind] = models.train(base, kind)
-        models.save(fitted[kind], f"{out}/models/{kind}")
-        clock.tick(f"train_{kind}")
-
-    metrics["models"] = [evaluate_scored(models.score_test(m, base), kind, f"{out}/work")
-                         for kind, m in fitted.items()]
+    fitted = models.train_models(base, model_kinds)
+    for kind, model in fitted.items():
+        models.save(model, f"{out}/models/{kind}")
+    clock.tick("train_models")
+
+    scored, encoded = models.score_test_all(fitted, base)
+    metrics["models"] = [evaluate_scored(df, kind, f"{out}/work") for kind, df in scored.items()]
+    encoded.unpersist()
     trees = {k: fitted[k] for k in ("random_forest", "gbt") if k in fitted}
     if trees:
         metrics["feature_importance"] = _rows(models.feature_importance(trees, spark))
