@@ -9,6 +9,10 @@ It is built in two levels so that no task sorts a model's whole score set:
    cumulative totals over buckets run per model over at most one row per
    bucket, and cumulative totals within a bucket run per (model, bucket).
 
+A coarse bucket holds at most ``10^digits / scale`` distinct scores when
+scores carry ``digits`` decimals (10 for logged 4-dp scores, 1,000 for 6-dp
+scores), so every window runs over a bounded number of rows.
+
 From the curve, the exact ROC area is a sum of integer products, the
 precision-recall area a trapezoid sum with one point per distinct score, and
 a queue threshold the smallest score whose cumulative count reaches the

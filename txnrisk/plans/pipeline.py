@@ -93,13 +93,19 @@ def write_summaries(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     return paths
 
 
+# Model probabilities are evaluated at this many decimal places. It bounds the
+# distinct scores in one coarse curve bucket (width 1/1000) to 1,000 however
+# the probabilities concentrate, and is finer than a 1,000-bin curve.
+SCORE_DIGITS = 6
+
+
 def evaluate_scored(scored: DataFrame, name: str, work: str) -> dict:
     """Areas, queue metrics and confusion cells of one model's scored test rows.
 
     The score curve is written once under ``work`` and read by all three
     evaluations, so the model is applied to the test rows only once.
     """
-    evalset = scored.select(F.lit(name).alias("model"), F.col("p").alias("score"),
+    evalset = scored.select(F.lit(name).alias("model"), F.round("p", SCORE_DIGITS).alias("score"),
                             F.col("is_fraud").alias("label"), "amount")
     curve = files.write_parquet(evaluation.score_curve(evalset), f"{work}/curve-{name}")
     area = _rows(evaluation.curve_areas(curve))[0]
