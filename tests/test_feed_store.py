@@ -153,3 +153,33 @@ def test_ingest_skips_unless_overwrite_and_rejects_missing(spark, sf0001, scratc
         zones.ingest_raw(spark, scratch_dir + "/missing", scratch_dir, "nothing")
     assert not zones.exists(spark, scratch_dir + "/raw/nothing")
     assert all(zones.exists(spark, f"{scratch_dir}/{z}") for z in ("raw", "processed", "results"))
+
+
+def test_profile_store_is_sorted_by_key_in_storage(spark, sf001, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from txnrisk.operators import summaries
+    from txnrisk.sources import tables
+    profile = summaries.card_risk_profile(tables.card_txns(spark, sf001))
+    profiles.write_sorted_by_key(profile, "card_id", scratch_dir + "/store", partitions=4)
+    parts = sorted(glob.glob(scratch_dir + "/store/part-*.parquet"))
+    keys = [pq.read_table(p, columns=["card_id"]).column(0).to_pylist() for p in parts]
+    keys = [k for k in keys if k]
+    flat = [k for part in keys for k in part]
+    assert flat == sorted(flat, key=lambda k: k.encode()) and len(flat) == len(set(flat))
+    assert len(flat) == profile.count()
+
+
+def test_processed_write_replaces_all_months(spark, scratch_dir):
+    from txnrisk.sources import files
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        a = spark.createDataFrame([(1, "x"), (2, "y")], "txn_month int, v string")
+        files.write_parquet(a, scratch_dir + "/t", ["txn_month"])
+        b = spark.createDataFrame([(2, "z")], "txn_month int, v string")
+        back = files.write_parquet(b, scratch_dir + "/t", ["txn_month"])
+        assert [tuple(r) for r in back.collect()] == [("z", 2)]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -13,8 +13,12 @@ from txnrisk.operators.quality import classify, reason_counts
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet, replacing everything under ``path``, and return it read back.
+
+    The overwrite is static even when the session asks for dynamic partition
+    overwrite, so partitions absent from ``df`` do not survive.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
