@@ -119,3 +119,9 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column read as text."""
     return spark.read.option("header", True).option("recursiveFileLookup", True).csv(path)
+
+
+def read_back(spark: SparkSession, path: str, n: int = 5) -> tuple[int, int, DataFrame]:
+    """Audit a landed CSV dataset read as text: (rows, columns, first ``n`` rows)."""
+    data = read_csv_strings(spark, path)
+    return data.count(), len(data.columns), data.limit(n)
