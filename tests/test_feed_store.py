@@ -32,6 +32,8 @@ CASES = [
     ("report_reconciliation", jobs.report_reconciliation, store_sql.REPORT_RECONCILIATION),
     ("write_processed_by_month", jobs.write_processed_by_month, store_sql.WRITE_PROCESSED_BY_MONTH),
     ("reload_months", jobs.reload_months, store_sql.RELOAD_MONTHS),
+    ("merchant_daily_rates", jobs.merchant_daily_rates, store_sql.MERCHANT_DAILY_RATES),
+    ("card_channel_mix", jobs.card_channel_mix, store_sql.CARD_CHANNEL_MIX),
 ]
 
 

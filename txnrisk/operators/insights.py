@@ -207,33 +207,55 @@ RECONCILIATION_CHECKS = [
 def reconcile_totals(tx: DataFrame) -> DataFrame:
     """The seven total checks between the pipeline's summaries and the SQL reports.
 
-    Each side comes from its own operator, so a check compares two
-    independently computed numbers; every side is a one-row aggregate.
+    Three scans feed all seven: one global aggregate (rows, label sum, split
+    sides), the overall report, and one grouping-sets pass that builds the
+    category, channel, hour and month summaries together. Segment sums are
+    then totalled over the small grouped table. All sides end in one row,
+    so the checks are assembled without any join of data.
     """
-    total = tx.agg(F.count(F.lit(1)).alias("v"))
-    total_fraud = tx.agg(F.sum("is_fraud").cast("long").alias("v"))
-    q1 = summaries.overall_fraud(tx).select(F.col("total_txns").alias("v"))
-    q2 = summaries.fraud_by_category(tx)
-    q2_txns = q2.agg(F.sum("txns").cast("long").alias("v"))
-    q2_fraud = q2.agg(F.sum("fraud_txns").cast("long").alias("v"))
-    ch_fraud = summaries.channel_summary(tx).agg(F.sum("fraud_txns").cast("long").alias("v"))
-    hour_txns = summaries.hour_summary(tx).agg(F.sum("txns").cast("long").alias("v"))
-    q6_txns = summaries.fraud_by_month(tx).agg(F.sum("txns").cast("long").alias("v"))
     month = F.month("transaction_ts")
-    split_rows = tx.agg((F.count_if(month.between(1, 9)) + F.count_if(month.between(10, 12))).alias("v"))
+    totals = tx.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.sum("is_fraud").cast("long").alias("total_fraud"),
+        (F.count_if(month.between(1, 9)) + F.count_if(month.between(10, 12))).alias("split_rows"),
+    )
+    q1 = summaries.overall_fraud(tx).select(F.col("total_txns").alias("q1_total"))
+    segs = {"merchant_category": F.col("merchant_category"), "channel": F.col("channel"),
+            "txn_hour": F.hour("transaction_ts"), "txn_month": month}
+    measures = summaries.segment_measures(tx, segs)
+    names = list(segs)
+
+    def side(key: str, denominator: str, column: str, alias: str) -> DataFrame:
+        part = summaries.segment_summary(measures, names, key, denominator, False)
+        return part.agg(F.sum(column).cast("long").alias(alias))
+
+    sides = [
+        totals, q1,
+        side("merchant_category", "rows", "txns", "q2_txns"),
+        side("merchant_category", "rows", "fraud_txns", "q2_fraud"),
+        side("channel", "labelled", "fraud_txns", "channel_fraud"),
+        side("txn_hour", "labelled", "txns", "hour_txns"),
+        side("txn_month", "rows", "txns", "q6_txns"),
+    ]
+    # Every side is a single row; stacking them keeps the checks a union of one-row results.
+    values = None
+    for df in sides:
+        melted = df.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in df.columns]), F.array(*[F.col(c).cast("long") for c in df.columns]))))
+        values = melted if values is None else values.unionByName(melted)
+    v = values.groupBy().pivot("key", [
+        "total", "total_fraud", "split_rows", "q1_total", "q2_txns", "q2_fraud", "channel_fraud",
+        "hour_txns", "q6_txns"]).agg(F.first("value"))
     pairs = [
-        ("records_vs_q1_total", total, q1), ("q2_txns_vs_total", q2_txns, total),
-        ("q2_fraud_vs_total_fraud", q2_fraud, total_fraud), ("channel_fraud_vs_total_fraud", ch_fraud, total_fraud),
-        ("hour_txns_vs_total", hour_txns, total), ("q6_txns_vs_total", q6_txns, total),
-        ("split_rows_vs_total", split_rows, total),
+        ("records_vs_q1_total", "total", "q1_total"), ("q2_txns_vs_total", "q2_txns", "total"),
+        ("q2_fraud_vs_total_fraud", "q2_fraud", "total_fraud"),
+        ("channel_fraud_vs_total_fraud", "channel_fraud", "total_fraud"),
+        ("hour_txns_vs_total", "hour_txns", "total"), ("q6_txns_vs_total", "q6_txns", "total"),
+        ("split_rows_vs_total", "split_rows", "total"),
     ]
-    rows = None
-    for name, a, b in pairs:
-        side_a = a.select(F.lit(name).alias("check"), F.col("v").cast("long").alias("value_a"))
-        side_b = b.select(F.lit(name).alias("check"), F.col("v").cast("long").alias("value_b"))
-        # Both sides hold exactly one row, so this join pairs two single rows.
-        row = side_a.join(side_b, on="check")
-        rows = row if rows is None else rows.unionByName(row)
+    rows = v.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.col(a).alias("value_a"), F.col(b).alias("value_b"))
+        for name, a, b in pairs])))
     return rows.withColumn("passed", F.col("value_a").eqNullSafe(F.col("value_b")))
 
 

@@ -138,3 +138,18 @@ SELECT txn_month, count(*) AS rows FROM (
   SELECT 1 FROM ({VALIDATE_AND_QUARANTINE}) WHERE month(transaction_ts) = 1)
 GROUP BY txn_month
 """
+
+MERCHANT_DAILY_RATES = f"""
+SELECT merchant_id, txn_date, txns, fraud_txns,
+       {exact_ratio("sum(fraud_txns) OVER w", "sum(txns) OVER w", 3, 100)} AS fraud_pct_7d
+FROM (SELECT merchant_id, CAST(transaction_ts AS DATE) AS txn_date, count(*) AS txns,
+             CAST(sum(is_fraud) AS BIGINT) AS fraud_txns
+      FROM card_txns WHERE transaction_ts IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY merchant_id ORDER BY txn_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+CARD_CHANNEL_MIX = f"""
+SELECT card_id, channel, card_present, txns, {exact_ratio("txns", "sum(txns) OVER (PARTITION BY card_id)", 1, 100)}
+       AS share_pct
+FROM (SELECT card_id, channel, card_present, count(*) AS txns FROM card_txns GROUP BY ALL)
+"""

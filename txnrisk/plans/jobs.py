@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
 from txnrisk.operators import (
-    approx, evaluation, features, history, insights, merge, models, profiles, quality, ranking, summaries,
+    approx, evaluation, features, history, insights, merge, models, profiles, quality, ranking, screening,
+    summaries,
 )
 from txnrisk.plans import pipeline
 from txnrisk.sources import catalog, feed, files, tables, zones
@@ -432,3 +433,13 @@ def land_and_analyse_run(spark: SparkSession, base: str) -> DataFrame:
     """Land the feed, audit it, merge it into the table and run the batch analysis."""
     return pipeline.land_and_analyse(spark, pipeline.feed_source_path(base), _tx(spark, base),
                                      tables.state_regions(spark, base), scratch_path(spark, "land-and-analyse"))
+
+
+# ---------------------------------------------------------------- screening
+
+def merchant_daily_rates(spark: SparkSession, base: str) -> DataFrame:
+    return screening.merchant_daily_rates(_tx(spark, base))
+
+
+def card_channel_mix(spark: SparkSession, base: str) -> DataFrame:
+    return screening.card_channel_mix(_tx(spark, base))
