@@ -227,7 +227,8 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- landed feed
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return tables.txn_lines(spark, base)
+    """Feed lines spread over the cores: parsing is the CPU-heavy part of every feed job."""
+    return tables.spread(tables.txn_lines(spark, base))
 
 
 def parse_feed_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -26,7 +26,7 @@ from txnrisk.operators.merge import merge_feed
 from txnrisk.plans.reports import run_sql_reports, write_reports
 from txnrisk.sources import feed, files, zones
 from txnrisk.sources.files import PROCESSED_COLUMNS
-from txnrisk.sources.tables import table_path
+from txnrisk.sources.tables import spread, table_path
 
 MODEL_KINDS = ("logistic", "random_forest", "gbt")
 
@@ -131,7 +131,7 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
     metrics["quality"] = {k: v for k, v in counters.items() if not k.startswith("nulls_")}
     clock.tick("quality_checks")
 
-    processed = files.write_processed(features.enrich(tx), f"{out}/processed")
+    processed = files.write_processed(features.enrich(spread(tx)), f"{out}/processed")
     clock.tick("enrich_and_write_processed")
 
     base = processed.select(*PROCESSED_COLUMNS[:16])
@@ -190,7 +190,7 @@ def land_and_analyse(spark: SparkSession, feed_source: str, stored: DataFrame, r
     totals = inventory.agg(F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"),
                            F.sum("bytes").alias("bytes"), F.sum("data_lines").alias("data_lines"))
     audit = {"inventory": _rows(totals)[0], "read_back": _rows(feed.read_back_counts(landed))[0]}
-    parsed = files.write_parquet(feed.parse_lines(landed), f"{base}/processed/feed_parsed", ["malformed"])
+    parsed = files.write_parquet(feed.parse_lines(spread(landed)), f"{base}/processed/feed_parsed", ["malformed"])
     merged = files.write_parquet(merge_feed(stored, feed.feed_rows(parsed)), f"{base}/processed/transactions")
     metrics = run_fraud_analysis(spark, merged, regions, f"{base}/results")
     doc = json.dumps(audit, default=str, sort_keys=True)

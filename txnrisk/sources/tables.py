@@ -51,3 +51,15 @@ def state_regions(spark: SparkSession, base: str | None = None) -> DataFrame:
     if base is not None:
         return read_table(spark, base, "state_regions", ["customer_state", "region"])
     return spark.createDataFrame(STATE_REGIONS, "customer_state string, region string")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core before a CPU-heavy row-wise stage.
+
+    A table stored as few large row groups is read by few tasks; spreading it
+    round-robin costs one shuffle and lets the heavy stage use every core. A
+    table already split into at least as many partitions as cores is
+    returned unchanged, so at scale this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
