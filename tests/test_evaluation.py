@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, query):
+def test_matches_duckdb_sql(spark, sf001, name, job, query):
     assert_same(job(spark, sf001), sf001, query)
 
 

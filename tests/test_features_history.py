@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from txnrisk.operators import features, history, quality, ranking
@@ -28,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, query, ordered):
+def test_matches_duckdb_sql(spark, sf001, name, job, query, ordered):
     assert_same(job(spark, sf001), sf001, query, ordered=ordered)
 
 
@@ -153,15 +152,13 @@ def test_class_weights_fail_without_fraud(spark):
 
 
 def test_scorecard_nulls_out_of_domain(spark):
-    base = [None] * 16
-    row = list(base)
+    row = [None] * 16
     row[0], row[1], row[6], row[7], row[8] = "x", dt.datetime(2025, 1, 1, 1), "Unknown", "POS", 100.0
     row[10], row[11], row[12], row[13], row[14] = 1.0, 1, 60.0, 0, 1.0
     good = list(row)
-    good[6] = "Grocery"
-    tx = spark.createDataFrame([tuple(row), tuple(good)], TRANSACTION_SCHEMA)
-    scores = {r["merchant_category"] if "merchant_category" in r else i: r["risk_score"]
-              for i, r in enumerate(features.scorecard(tx).collect())}
-    values = list(scores.values())
-    assert values[0] is None and 0 < values[1] < 1
-    assert F is not None
+    good[0], good[6] = "y", "Grocery"
+    reversal = list(good)
+    reversal[0], reversal[8] = "z", -1000.0
+    tx = spark.createDataFrame([tuple(row), tuple(good), tuple(reversal)], TRANSACTION_SCHEMA)
+    scores = {r["transaction_id"]: r["risk_score"] for r in features.scorecard(tx).collect()}
+    assert scores["x"] is None and scores["z"] is None and 0 < scores["y"] < 1

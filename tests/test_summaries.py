@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query,ordered", CASES, ids=[c[0] for c in CASES])
-def test_summary_matches_reference_sql(spark, sf001, name, job, query, ordered):
+def test_summary_matches_duckdb_sql(spark, sf001, name, job, query, ordered):
     assert_same(job(spark, sf001), sf001, query, ordered=ordered)
 
 

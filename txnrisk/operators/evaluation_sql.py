@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for score evaluation and sketches.
+"""Expected results, as DuckDB SQL, of score evaluation and sketches.
 
 The ROC area is stated by brute force over all (fraud, genuine) pairs; the
 PR area, thresholds and queues with single-process windows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for card-history features, rankings and quality counters.
+"""Expected results, as DuckDB SQL, of card-history features, rankings and quality counters.
 
 These state the results with plain per-card windows, which is fine for a
 single-process check; the operators compute the same rows with bucketed,

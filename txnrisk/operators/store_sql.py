@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile store, insights and table writes."""
+"""Expected results, as DuckDB SQL, of the profile store, insights and table writes."""
 
 from __future__ import annotations
 

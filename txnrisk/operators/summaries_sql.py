@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fraud summaries.
+"""Expected results, as DuckDB SQL, of the fraud summaries.
 
 Each constant states, over tables registered under their own names, what
 the matching operator in ``summaries`` returns. Tests run both and compare.

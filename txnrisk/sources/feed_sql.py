@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landed feed: parsing, audit counts and the merge."""
+"""Expected results, as DuckDB SQL, of the landed feed: parsing, audit counts and the merge."""
 
 from __future__ import annotations
 
