@@ -44,13 +44,43 @@ def _timeline(tx: DataFrame, bucket_micros: int) -> DataFrame:
     }).withColumn("_b", _floor_div(F.col("_m"), bucket_micros))
 
 
+# Bucket widths tried, widest first; each divides a day.
+BUCKET_CHOICES = (3_600, 900, 300, 60)
+
+# Most rows one (card, bucket) window partition should hold.
+MAX_BUCKET_ROWS = 2_000_000
+
+
+def choose_bucket_seconds(tx: DataFrame, max_rows: int = MAX_BUCKET_ROWS,
+                          choices: tuple[int, ...] = BUCKET_CHOICES) -> int:
+    """The widest bucket whose busiest (card, bucket) holds at most ``max_rows`` rows.
+
+    One aggregate over per-(card, minute) counts, with grouping sets for all
+    widths, returns one number per width; the narrowest width is used if
+    even it is exceeded.
+    """
+    minute = (tx.filter(F.col("transaction_ts").isNotNull())
+              .select("card_id", _floor_div(epoch_micros("transaction_ts"), 60 * MICROS_PER_SECOND).alias("_min"))
+              .groupBy("card_id", "_min").agg(F.count(F.lit(1)).alias("_n")))
+    widths = {f"_w{c}": F.call_function("div", F.col("_min"), F.lit(c // 60)) for c in choices}
+    grouped = (minute.select("card_id", "_n", *[v.alias(k) for k, v in widths.items()])
+               .groupingSets([["card_id", k] for k in widths], "card_id", *widths)
+               .agg(F.sum("_n").alias("_rows"), *[F.grouping(k).alias(f"_g{k}") for k in widths]))
+    peaks = grouped.agg(*[F.max(F.when(F.col(f"_g{k}") == 0, F.col("_rows"))).alias(k) for k in widths]).first()
+    for c in choices:
+        peak = peaks[f"_w{c}"]
+        if peak is None or peak <= max_rows:
+            return c
+    return choices[-1]
+
+
 def card_history(
     tx: DataFrame,
     count_24h: bool = True,
     minutes_since_last: bool = True,
     amount_vs_avg: bool = True,
     window_seconds: int = 86_400,
-    bucket_seconds: int = 3_600,
+    bucket_seconds: int | str = 3_600,
 ) -> DataFrame:
     """Adds the requested history features to every row of ``tx``.
 
@@ -64,7 +94,11 @@ def card_history(
       NULL for the card's first row.
     * ``amount_vs_card_avg``: amount / mean of the non-NULL amounts of the
       card's strictly earlier rows; NULL when there is none or the mean is 0.
+
+    ``bucket_seconds="auto"`` picks the width with ``choose_bucket_seconds``.
     """
+    if bucket_seconds == "auto":
+        bucket_seconds = choose_bucket_seconds(tx)
     if window_seconds % bucket_seconds:
         raise ValueError("window_seconds must be a multiple of bucket_seconds")
     bucket = bucket_seconds * MICROS_PER_SECOND

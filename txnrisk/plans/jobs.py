@@ -150,19 +150,19 @@ def class_weights(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- history and ranking
 
 def card_txn_count_24h(spark: SparkSession, base: str) -> DataFrame:
-    return history.card_txn_count_24h(_tx(spark, base))
+    return history.card_txn_count_24h(_tx(spark, base), bucket_seconds="auto")
 
 
 def card_minutes_since_last(spark: SparkSession, base: str) -> DataFrame:
-    return history.card_minutes_since_last(_tx(spark, base))
+    return history.card_minutes_since_last(_tx(spark, base), bucket_seconds="auto")
 
 
 def card_amount_vs_avg(spark: SparkSession, base: str) -> DataFrame:
-    return history.card_amount_vs_avg(_tx(spark, base))
+    return history.card_amount_vs_avg(_tx(spark, base), bucket_seconds="auto")
 
 
 def card_history_features(spark: SparkSession, base: str) -> DataFrame:
-    return history.card_history_features(_tx(spark, base))
+    return history.card_history_features(_tx(spark, base), bucket_seconds="auto")
 
 
 def channel_category_rank(spark: SparkSession, base: str) -> DataFrame:
