@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,14 +85,27 @@ def named_summaries(tx: DataFrame, regions: DataFrame, work: str) -> dict[str, D
 _UNBOUNDED = {"card_risk_profile"}
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions from a few driver threads and return their results by name.
+
+    Each task submits its own jobs; the scheduler interleaves their stages,
+    so many small jobs keep the cores busy instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_summaries(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     """One header CSV folder per summary, replacing earlier output; bounded ones as a single file."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out.rstrip('/')}/{name}"
-        (df if name in _UNBOUNDED else df.coalesce(1)).write.mode("overwrite").option("header", True).csv(path)
-        paths[name] = path
-    return paths
+    def writer(name: str, df: DataFrame) -> Callable[[], str]:
+        def write() -> str:
+            path = f"{out.rstrip('/')}/{name}"
+            (df if name in _UNBOUNDED else df.coalesce(1)).write.mode("overwrite").option("header", True).csv(path)
+            return path
+        return write
+
+    return run_concurrently({name: writer(name, df) for name, df in tables.items()})
 
 
 # Model probabilities are evaluated at this many decimal places. It bounds the
@@ -150,7 +165,9 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
     clock.tick("train_models")
 
     scored, encoded = models.score_test_all(fitted, base)
-    metrics["models"] = [evaluate_scored(df, kind, f"{out}/work") for kind, df in scored.items()]
+    evaluations = run_concurrently({kind: (lambda df=df, kind=kind: evaluate_scored(df, kind, f"{out}/work"))
+                                    for kind, df in scored.items()})
+    metrics["models"] = [evaluations[kind] for kind in scored]
     encoded.unpersist()
     trees = {k: fitted[k] for k in ("random_forest", "gbt") if k in fitted}
     if trees:
