@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.features import age_group, amount_band
 from txnrisk.operators import evaluation, features, insights, models, quality, ranking, summaries
 from txnrisk.operators.merge import merge_feed
+from txnrisk.plans.parallel import run_concurrently
 from txnrisk.plans.reports import run_sql_reports, write_reports
 from txnrisk.sources import feed, files, zones
 from txnrisk.sources.files import PROCESSED_COLUMNS
@@ -85,17 +85,6 @@ def named_summaries(tx: DataFrame, regions: DataFrame, work: str) -> dict[str, D
 _UNBOUNDED = {"card_risk_profile"}
 
 
-def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
-    """Run independent Spark actions from a few driver threads and return their results by name.
-
-    Each task submits its own jobs; the scheduler interleaves their stages,
-    so many small jobs keep the cores busy instead of running one after another.
-    """
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def write_summaries(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     """One header CSV folder per summary, replacing earlier output; bounded ones as a single file."""
     def writer(name: str, df: DataFrame) -> Callable[[], str]:
