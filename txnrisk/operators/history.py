@@ -55,20 +55,14 @@ def choose_bucket_seconds(tx: DataFrame, max_rows: int = MAX_BUCKET_ROWS,
                           choices: tuple[int, ...] = BUCKET_CHOICES) -> int:
     """The widest bucket whose busiest (card, bucket) holds at most ``max_rows`` rows.
 
-    One aggregate over per-(card, minute) counts, with grouping sets for all
-    widths, returns one number per width; the narrowest width is used if
-    even it is exceeded.
+    Widths are tried widest first, one small aggregate each (rows per card
+    and bucket, then their maximum); usually the first width fits and only
+    one aggregate runs. The narrowest width is used if even it is exceeded.
     """
-    minute = (tx.filter(F.col("transaction_ts").isNotNull())
-              .select("card_id", _floor_div(epoch_micros("transaction_ts"), 60 * MICROS_PER_SECOND).alias("_min"))
-              .groupBy("card_id", "_min").agg(F.count(F.lit(1)).alias("_n")))
-    widths = {f"_w{c}": F.call_function("div", F.col("_min"), F.lit(c // 60)) for c in choices}
-    grouped = (minute.select("card_id", "_n", *[v.alias(k) for k, v in widths.items()])
-               .groupingSets([["card_id", k] for k in widths], "card_id", *widths)
-               .agg(F.sum("_n").alias("_rows"), *[F.grouping(k).alias(f"_g{k}") for k in widths]))
-    peaks = grouped.agg(*[F.max(F.when(F.col(f"_g{k}") == 0, F.col("_rows"))).alias(k) for k in widths]).first()
+    timed = tx.filter(F.col("transaction_ts").isNotNull()).select("card_id", epoch_micros("transaction_ts").alias("_m"))
     for c in choices:
-        peak = peaks[f"_w{c}"]
+        peak = (timed.groupBy("card_id", _floor_div(F.col("_m"), c * MICROS_PER_SECOND).alias("_b"))
+                .agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0])
         if peak is None or peak <= max_rows:
             return c
     return choices[-1]
