@@ -11,6 +11,12 @@ uncommitted batch with the same files and the same id; a folder that was
 already committed is kept as it is, and an interrupted attempt left only
 uncommitted temporary files, which readers ignore. Committed folders are
 never rewritten, so streams reading a sink downstream never see a row twice.
+
+The ingest store keeps the first version of each transaction by arrival
+date, file name and line, whatever order files are processed in: an earlier
+version arriving late is stored and the displaced one is recorded in a
+``superseded`` sink. Hourly counts and velocity alerts read both as one
+stream of changes (+1 stored, -1 displaced), so they follow the store exactly.
 """
 
 from __future__ import annotations
@@ -56,42 +62,78 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return reader.parquet(path)
 
 
-def _prior(spark: SparkSession, path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    """Rows of the batches committed before ``batch_id`` (partition-pruned), or None before the first."""
-    if not zones.exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select(*columns)
-
-
 def start_ingest(spark: SparkSession, landing_glob: str, store: str, quarantine: str, checkpoint: str,
                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Ingest landed files: parse, keep the first version of each transaction id, quarantine malformed lines.
 
-    Files arrive in order of arrival date then file name. Within a batch the
-    first row per id is taken by (arrival date, file name, line number);
-    ids already stored by an earlier batch are dropped with a left anti join,
-    so later copies, re-sent files and repeated lines add nothing.
+    "First" is by (arrival date, file name, line number), whatever order the
+    files are processed in. Each batch takes its own first row per id and
+    compares it with the id's current stored version (a semi join on the
+    batch's ids, so only matching stored rows are read): a new id is
+    inserted; an earlier version is inserted and the stored one is marked
+    superseded in ``<store>/superseded``; a later copy adds nothing. Stored
+    batches are never rewritten; ``ingested`` reads the current versions.
     """
     parsed = parse_lines(landed_lines(spark, landing_glob, files_per_batch))
+    key = F.struct("arrival_date", "file_name", "line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         bad = batch.filter(F.col("malformed")).select("file_name", "line_no", "reason", "line")
         _write_batch(bad, quarantine, batch_id)
         good = (batch.filter(~F.col("malformed") & F.col("transaction_id").isNotNull())
                 .withColumn("arrival_date", arrival_date(F.col("file_name"))))
         first = (good.groupBy("transaction_id")
-                 .agg(F.min_by(F.struct(*INGEST_COLUMNS), F.struct("arrival_date", "file_name", "line_no")).alias("r"))
+                 .agg(F.min_by(F.struct(*INGEST_COLUMNS), key).alias("r"))
                  .select("r.*"))
-        seen = _prior(batch.sparkSession, store, batch_id, ["transaction_id"])
-        if seen is not None:
-            first = first.join(seen, on="transaction_id", how="left_anti")
-        _write_batch(first.select(*INGEST_COLUMNS), store, batch_id)
+        rows = f"{store}/rows"
+        current = _current_versions(session, store, batch_id)
+        if current is None:
+            _write_batch(first.select(*INGEST_COLUMNS), rows, batch_id)
+            return
+        stored = (current.join(first.select("transaction_id"), on="transaction_id", how="left_semi")
+                  .select("transaction_id", key.alias("_old_key"), F.col("batch_id").alias("_old_batch"),
+                          F.col("card_id").alias("_old_card"), F.col("transaction_ts").alias("_old_ts"),
+                          F.col("is_fraud").alias("_old_fraud")))
+        compared = first.join(stored, on="transaction_id", how="left")
+        earlier = F.col("_old_key").isNull() | (key < F.col("_old_key"))
+        keep = compared.filter(earlier)
+        _write_batch(keep.filter(F.col("_old_batch").isNotNull()).select(
+            "transaction_id", F.col("_old_batch").alias("batch_id_replaced"), F.col("_old_card").alias("card_id"),
+            F.col("_old_ts").alias("transaction_ts"), F.col("_old_fraud").alias("is_fraud")),
+            f"{store}/superseded", batch_id)
+        _write_batch(keep.select(*INGEST_COLUMNS), rows, batch_id)
 
     writer = parsed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _current_versions(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
+    """Stored rows not superseded, from batches before ``before`` (all batches when None)."""
+    rows_path, gone_path = f"{store}/rows", f"{store}/superseded"
+    if not zones.exists(spark, rows_path):
+        return None
+    rows = spark.read.schema(STORE_SCHEMA + ", batch_id long").parquet(rows_path)
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
+    if zones.exists(spark, gone_path):
+        gone = spark.read.schema(SUPERSEDED_SCHEMA + ", batch_id long").parquet(gone_path)
+        if before is not None:
+            gone = gone.filter(F.col("batch_id") < before)
+        gone = gone.select("transaction_id", F.col("batch_id_replaced").alias("batch_id"))
+        rows = rows.join(gone, on=["transaction_id", "batch_id"], how="left_anti")
+    return rows
+
+
+def ingested(spark: SparkSession, store: str) -> DataFrame:
+    """The ingest result: one current row per transaction id."""
+    current = _current_versions(spark, store)
+    if current is None:
+        raise FileNotFoundError(f"nothing ingested under {store}")
+    return current.select(*INGEST_COLUMNS)
+
+
 def start_late_router(spark: SparkSession, landing_glob: str, late: str, on_time: str, checkpoint: str,
                       files_per_batch: int = 1, lateness_days: int = 2) -> StreamingQuery:
     """Route every parsed line timed before (arrival day - ``lateness_days``) to the late table; pass the rest on."""
@@ -120,22 +162,39 @@ STORE_SCHEMA = (
 )
 
 
+SUPERSEDED_SCHEMA = ("transaction_id string, batch_id_replaced long, card_id string, transaction_ts timestamp_ntz, "
+                     "is_fraud int")
+
+
+def _change_stream(spark: SparkSession, store: str) -> DataFrame:
+    """Stored rows (+1) and displaced versions (-1) of an ingest store, as one stream."""
+    for folder in ("rows", "superseded"):
+        zones.make_dirs(spark, f"{store}/{folder}")
+    added = (spark.readStream.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{store}/rows")
+             .select("transaction_id", "card_id", "transaction_ts", "is_fraud", F.lit(1).alias("sign")))
+    removed = (spark.readStream.schema(SUPERSEDED_SCHEMA).option("recursiveFileLookup", True)
+               .parquet(f"{store}/superseded")
+               .select("transaction_id", "card_id", "transaction_ts", "is_fraud", F.lit(-1).alias("sign")))
+    return added.unionByName(removed)
+
+
 def start_hourly_counts(spark: SparkSession, store: str, out: str, checkpoint: str) -> StreamingQuery:
-    """Hourly tumbling-window rows and frauds over the ingested store, read as a stream.
+    """Hourly tumbling-window rows and frauds over the ingested store, read as a stream of changes.
 
-    No watermark: a row lands in its window however late its file arrived.
-    The aggregation state holds one entry per hour with rows, so it is
-    bounded by the covered time span; each batch rewrites the small result.
+    No watermark: a row lands in its window however late its file arrived,
+    and a displaced version is subtracted from its own window. The state
+    holds one entry per hour with rows, so it is bounded by the covered time
+    span; each batch rewrites the small result.
     """
-    rows = (spark.readStream.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(store)
-            .filter(F.col("transaction_ts").isNotNull()))
-    counts = rows.groupBy(F.window("transaction_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("txns"), F.count_if(F.col("is_fraud") == 1).alias("fraud_txns"))
+    changes = _change_stream(spark, store).filter(F.col("transaction_ts").isNotNull())
+    counts = changes.groupBy(F.window("transaction_ts", "1 hour").alias("w")).agg(
+        F.sum("sign").alias("txns"), F.sum(F.when(F.col("is_fraud") == 1, F.col("sign"))).alias("fraud_txns"))
     result = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "txns", "fraud_txns")
+                           F.col("txns").cast("long").alias("txns"),
+                           F.coalesce(F.col("fraud_txns"), F.lit(0)).cast("long").alias("fraud_txns"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.filter(F.col("txns") > 0).write.mode("overwrite").parquet(out)
 
     return (result.writeStream.outputMode("complete").foreachBatch(handle)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -143,42 +202,43 @@ def start_hourly_counts(spark: SparkSession, store: str, out: str, checkpoint: s
 
 def start_velocity_alerts(spark: SparkSession, store: str, alerts: str, checkpoint: str,
                           minimum: int = 5, window_seconds: int = 86_400) -> StreamingQuery:
-    """Alerts for stored rows whose card made ``minimum`` or more transactions in the preceding 24 hours.
-
-    Each batch of newly stored rows can only raise counts of the same card's
-    rows in [t, t + 24h). For every card in the batch the affected span,
-    plus 24 hours of history before it, is read back from the store and
-    counted with the bucketed history operator; alert rows of the span are
-    written for the batch. A row's count never falls as rows arrive, and the
-    latest written count of each row is exact, so the final set does not
+    """Counts and alerts for stored rows whose card made ``minimum`` or more transactions in 24 hours.
+
+    A change (a stored row, or a displaced version) can only alter counts of
+    the same card's rows in [t, t + 24h). For every card a batch of changes
+    touches, the affected span plus 24 hours of history before it is read
+    from the store's current versions and counted with the bucketed history
+    operator; the counts of the span are written for the batch. The latest
+    count of each transaction is exact, so the final alert set does not
     depend on the order files arrived in.
     """
-    new_rows = (spark.readStream.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(store)
-                .filter(F.col("transaction_ts").isNotNull()))
+    changes = _change_stream(spark, store).filter(F.col("transaction_ts").isNotNull())
     span = F.expr(f"INTERVAL {window_seconds} SECONDS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         touched = batch.groupBy("card_id").agg(F.min("transaction_ts").alias("_lo"),
                                                F.max("transaction_ts").alias("_hi"))
-        history = (session.read.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(store)
-                   .filter(F.col("transaction_ts").isNotNull())
+        current = _current_versions(session, store)
+        history = (current.filter(F.col("transaction_ts").isNotNull())
                    .join(touched, on="card_id", how="inner")
                    .filter((F.col("transaction_ts") > F.col("_lo") - span)
                            & (F.col("transaction_ts") < F.col("_hi") + span)))
         counted = card_history(history.select("transaction_id", "card_id", "transaction_ts", "_lo"),
                                True, False, False, window_seconds=window_seconds)
-        alerts_now = (counted.filter((F.col("transaction_ts") >= F.col("_lo")) & (F.col("txn_count_24h") >= minimum))
-                      .select("transaction_id", "card_id", "transaction_ts", "txn_count_24h"))
-        _write_batch(alerts_now, alerts, batch_id)
+        recounted = (counted.filter(F.col("transaction_ts") >= F.col("_lo"))
+                     .select("transaction_id", "card_id", "transaction_ts", "txn_count_24h",
+                             (F.col("txn_count_24h") >= minimum).alias("alert")))
+        _write_batch(recounted, alerts, batch_id)
 
-    return (new_rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def final_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """The latest alert of each transaction over all committed batches."""
+    """Transactions whose latest count, over all committed batches, reaches the alert level."""
     rows = read_sink(spark, alerts)
-    return (rows.groupBy("transaction_id")
-            .agg(F.max_by(F.struct("card_id", "transaction_ts", "txn_count_24h"), "batch_id").alias("a"))
-            .select("transaction_id", "a.card_id", "a.transaction_ts", "a.txn_count_24h"))
+    latest = (rows.groupBy("transaction_id")
+              .agg(F.max_by(F.struct("card_id", "transaction_ts", "txn_count_24h", "alert"), "batch_id").alias("a"))
+              .select("transaction_id", "a.card_id", "a.transaction_ts", "a.txn_count_24h", "a.alert"))
+    return latest.filter(F.col("alert")).drop("alert")
