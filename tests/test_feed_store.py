@@ -185,3 +185,30 @@ def test_processed_write_replaces_all_months(spark, scratch_dir):
         assert [tuple(r) for r in back.collect()] == [("z", 2)]
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_upsert_keeps_other_cells_and_inserts_new_keys(spark):
+    t = dt.datetime(2026, 1, 1, 2)
+    schema = "put_id long, row_key string, qualifier string, value string, put_ts timestamp_ntz"
+    # Made-up profile cells: a bulk-loaded row and two later writes.
+    base = spark.createDataFrame([(1, "C100123", "profile:txns", "14", t), (2, "C100123", "profile:fraud_txns", "2", t),
+                                  (3, "C100123", "profile:avg_amount", "1840.50", t),
+                                  (4, "C100123", "profile:max_txn_24h", "6", t),
+                                  (5, "C100123", "profile:risk_flag", "HIGH", t)], schema)
+    updates = spark.createDataFrame([(6, "C100123", "profile:txns", "15", t + dt.timedelta(hours=1)),
+                                     (7, "C200001", "profile:risk_flag", "LOW", t + dt.timedelta(hours=1))], schema)
+    rows = {r["row_key"]: r for r in profiles.upsert_cells(base, updates).collect()}
+    assert rows["C100123"]["txns"] == "15" and rows["C100123"]["avg_amount"] == "1840.50"
+    assert rows["C100123"]["risk_flag"] == "HIGH"
+    assert rows["C200001"]["risk_flag"] == "LOW" and rows["C200001"]["txns"] is None
+
+
+def test_typed_csv_read_nulls_bad_cells(spark, scratch_dir):
+    from txnrisk.sources import catalog
+    path = scratch_dir + "/typed.csv"
+    with open(path, "w") as fh:
+        fh.write(HEADER + "\n")
+        fh.write("T1,2025-01-02 03:04:05,C1,abc,DL,M1,Fuel,POS,10.5,1,2.0,3,4.0,0,1.1,1\n")
+    row = catalog.read_csv_typed(spark, path).first()
+    assert row["customer_age"] is None and row["amount"] == 10.5
+    assert row["transaction_ts"] == dt.datetime(2025, 1, 2, 3, 4, 5)

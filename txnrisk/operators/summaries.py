@@ -100,13 +100,6 @@ def _by_key(key: Sequence[str]) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in key]
 
 
-def with_calendar(tx: DataFrame) -> DataFrame:
-    return tx.withColumns({
-        "txn_hour": F.hour("transaction_ts"),
-        "txn_month": F.month("transaction_ts"),
-    })
-
-
 # ---------------------------------------------------------------- SQL-style reports
 
 
