@@ -317,7 +317,8 @@ def incremental_profile_refresh(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "profiles")
     stored = _tx(spark, base)
     current = profiles.write_sorted_by_key(summaries.card_risk_profile(stored), "card_id", f"{root}/v1")
-    latest = merge.latest_feed_versions(feed.feed_rows(feed.parse_lines(_lines(spark, base))))
+    parsed = files.write_parquet(feed.parse_lines(_lines(spark, base)), f"{root}/feed", ["malformed"])
+    latest = merge.latest_feed_versions(feed.feed_rows(parsed))
     latest = files.write_parquet(latest, f"{root}/feed_latest")
     merged = merge.merge_latest(stored, latest)
     touched = merge.touched_cards(stored, latest)

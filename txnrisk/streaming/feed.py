@@ -78,6 +78,15 @@ def start_ingest(spark: SparkSession, landing_glob: str, store: str, quarantine:
     key = F.struct("arrival_date", "file_name", "line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Parsed once for both sinks; the cached batch also keeps the filters
+        # below from re-inlining every cell conversion.
+        batch = batch.persist()
+        try:
+            _ingest_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _ingest_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         bad = batch.filter(F.col("malformed")).select("file_name", "line_no", "reason", "line")
         _write_batch(bad, quarantine, batch_id)
@@ -140,6 +149,13 @@ def start_late_router(spark: SparkSession, landing_glob: str, late: str, on_time
     parsed = parse_lines(landed_lines(spark, landing_glob, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _route_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _route_batch(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.filter(~F.col("malformed") & F.col("transaction_ts").isNotNull())
                 .withColumn("arrival_date", arrival_date(F.col("file_name"))))
         cutoff = F.date_sub("arrival_date", lateness_days).cast("timestamp_ntz")
