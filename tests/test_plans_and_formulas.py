@@ -73,3 +73,23 @@ def test_read_back_and_file_sizes(spark, sf0001, scratch_dir):
     assert n == tables.card_txns(spark, sf0001).count() and cols == 16 and preview.count() == 5
     usage = {r["zone"]: r for r in zones.zone_usage(spark, scratch_dir).collect()}
     assert usage["raw"]["files"] >= 1 and usage["raw"]["bytes"] > 0
+
+
+def test_history_never_shuffles_rows_by_card_alone(spark, sf001):
+    import re
+
+    from txnrisk.operators import history
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tx = tables.card_txns(spark, sf001).select("transaction_id", "card_id", "transaction_ts", "amount")
+        text = plan_text(history.card_history(tx))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    blocks = re.split(r"\n(?=\(\d+\) )", text)
+    exchanges = [b for b in blocks if re.match(r"\(\d+\) Exchange", b)]
+    by_card_only = [b for b in exchanges if re.search(r"hashpartitioning\(card_id#\d+, \d+\)", b)]
+    by_card_bucket = [b for b in exchanges if re.search(r"hashpartitioning\(card_id#\d+, _b#\d+L?, \d+\)", b)]
+    assert by_card_bucket, "rows are shuffled by (card, bucket)"
+    # The only card-wide shuffle moves the per-bucket summary, never transaction rows.
+    assert len(by_card_only) == 1
+    assert "transaction_id" not in by_card_only[0] and "amount#" not in by_card_only[0]
