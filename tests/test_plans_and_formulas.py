@@ -93,3 +93,21 @@ def test_history_never_shuffles_rows_by_card_alone(spark, sf001):
     # The only card-wide shuffle moves the per-bucket summary, never transaction rows.
     assert len(by_card_only) == 1
     assert "transaction_id" not in by_card_only[0] and "amount#" not in by_card_only[0]
+
+
+def test_score_curve_never_sorts_a_models_scores_in_one_task(spark, sf001):
+    import re
+
+    from txnrisk.operators import evaluation
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ev = evaluation.evaluation_set(tables.txn_scores(spark, sf001),
+                                       tables.card_txns(spark, sf001, ["transaction_id", "amount", "is_fraud"]))
+        text = plan_text(evaluation.score_curve(ev))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    blocks = re.split(r"\n(?=\(\d+\) )", text)
+    by_model_only = [b for b in blocks if re.match(r"\(\d+\) Exchange", b)
+                     and re.search(r"hashpartitioning\(model#\d+, \d+\)", b)]
+    # Only the per-bucket totals (one row per coarse bucket) are shuffled by model alone.
+    assert by_model_only and all("score#" not in b for b in by_model_only)
