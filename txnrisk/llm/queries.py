@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.llm import exact_dedup, near_dedup
+from txnrisk.llm import exact_dedup, near_dedup, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: similarity 0.85 on sets of five-word shingles."""
     return near_dedup.near_copies(spark, table(spark, data_dir, "documents"), 85)
+
+
+def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text counts, the quality rules it failed and whether it stays."""
+    judged = quality_rules.judged(table(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed"
+    )
