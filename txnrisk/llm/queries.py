@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.llm import exact_dedup, near_dedup, quality_rules
+from txnrisk.llm import exact_dedup, near_dedup, packing, pieces, quality_rules, secrets
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the document that stays of its group of equal texts."""
     return exact_dedup.copy_groups(spark, table(spark, data_dir, "documents"))
@@ -27,3 +35,36 @@ def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed"
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with a checksum of its ids and its place in a training sequence."""
+    rows = packing.packed(spark, table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    return rows.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "step_group"
+    )
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number and digest of its ids, and the digest of the text they decode to."""
+    rows = pieces.encoded(spark, table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+    return rows.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the secrets found in it."""
+    kinds = ", ".join(f"'{kind}'" for kind in secrets.BASE_KINDS)
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    certain = f"filter(spans, s -> s.kind in ({kinds}))"
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in secrets.BASE_KINDS]
+    return secrets.scanned(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *counts,
+        F.sha2(F.expr(listed.format(certain)), 256).alias("base_sha256"),
+        F.expr(listed.format("spans")).alias("spans"),
+    )
