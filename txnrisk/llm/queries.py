@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import exact_dedup, near_dedup, packing, pieces, quality_rules, secrets
+from txnrisk.llm import exact_dedup, near_dedup, packing, pieces, quality_rules, repeats, secrets
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,16 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.expr(listed.format(certain)), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with what is left of it when passages that repeat in the corpus are removed."""
+    rows = repeats.without_repeats(spark, table(spark, data_dir, "documents"))
+    removed = F.expr("aggregate(removed, 0L, (n, s) -> n + s.end - s.start)")
+    return rows.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
