@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import exact_dedup, near_dedup, packing, pieces, quality_rules, repeats, secrets
+from txnrisk.llm import (
+    exact_dedup,
+    near_dedup,
+    packing,
+    pieces,
+    quality_model,
+    quality_rules,
+    repeats,
+    secrets,
+    token_counts,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +92,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the verdict on its URL: that of the longest rule, else that of trees on lexical features."""
+    pages = table(spark, data_dir, "pages")
+    return url_filter.verdicts(pages, url_filter.fitted(spark, url_filter.labelled_by_words(pages)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a quality score; a fifth of the labels is held out."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_model.fitted(spark, docs, table(spark, data_dir, "labels").where(~held_out))
+    return quality_model.scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its tokens before and after e-mail addresses are masked."""
+    return token_counts.recounted(spark, table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
