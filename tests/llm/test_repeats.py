@@ -39,8 +39,9 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("batches", [1, 5])
-def test_removed_bytes_equal_a_count_of_all_strings(spark, batches):
+@pytest.mark.parametrize(("batches", "contents"), [(1, 20_000), (5, 20_000), (2, 3)])
+def test_removed_bytes_equal_a_count_of_all_strings(spark, batches, contents, monkeypatch):
+    monkeypatch.setattr(repeats, "CONTENTS", contents)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, kept string").repartition(3)
     rows = {r.doc_id: r for r in repeats.without_repeats(spark, docs, batches, 4).collect()}

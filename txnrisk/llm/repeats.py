@@ -8,7 +8,7 @@ Each batch of documents gets a table of its suffixes, sorted and bucketed by the
 merge-scanned against the tables of earlier batches, the levels, which lie in the same order: no row moves. Levels
 of like size are merged, so there are as many as the logarithm of the number of batches.
 
-Runs that match as a whole are settled by that. Where only heads match, every string of the run is compared.
+Runs that match as a whole are settled by that. Where only heads match, every string of the runs is compared.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ LENGTH = 200
 HEAD = 32
 #: Bytes whose suffixes are computed at a time.
 STRETCH = 1 << 20
+#: Different runs with one head that a task compares; the strings of more are shuffled one by one.
+CONTENTS = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -118,26 +120,54 @@ def sampled_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 SUFFIX = "head long, content long, name long, start long, strings int"
 
 
-def run_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A 128-bit fingerprint of every string of the given runs."""
+def _string_prints(slices: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every string of every slice: a 128-bit fingerprint in two parts, the slice, and the place in it."""
+    data, offsets = _bytes_of(slices)
+    counts = np.diff(offsets) - LENGTH + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = offsets[owner] + place
+    one, two = (Fingerprints(data, x).of(begin, begin + LENGTH).view(np.int64) for x in _LETTERS)
+    return one, two, owner, place
+
+
+def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that another slice with the same head holds too, from slices sorted by head."""
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        one, two, owner, place = _string_prints(rows.column("slice").combine_chunks())
+        order = np.lexsort((two, one))
+        same = (one[order[1:]] == one[order[:-1]]) & (two[order[1:]] == two[order[:-1]])
+        again = np.zeros(len(one) + 2, dtype=bool)
+        again[order[1:][same] + 1] = again[order[:-1][same] + 1] = True
+        edge = np.concatenate(([True], owner[1:] != owner[:-1], [True]))
+        first = np.flatnonzero(again[1:-1] & (edge[:-1] | ~again[:-2]))
+        last = np.flatnonzero(again[1:-1] & (edge[1:] | ~again[2:]))
+        start = np.asarray(rows.column("start"))[owner[first]] + place[first]
+        strings = (last - first + 1).astype(np.int32)
+        return pa.record_batch({"name": np.asarray(rows.column("name"))[owner[first]], "start": start, "strings": strings})
+
+    held: list[pa.RecordBatch] = []
+    size = 0
     for batch in batches:
-        for chunk in text_chunks(batch, limit=STRETCH):
-            data, offsets = _bytes_of(chunk.column("text"))
-            runs = chunk.column("runs")
-            doc = np.repeat(np.arange(len(runs)), np.diff(np.asarray(runs.offsets)))
-            fields = runs.flatten()
-            start, count = (np.asarray(fields.field(x)).astype(np.int64) for x in ("start", "strings"))
-            part = np.cumsum(count) // STRETCH
-            for k in np.unique(part):
-                own = part == k
-                size = count[own] + LENGTH - 1
-                at = np.cumsum(size) - size
-                where = np.repeat(offsets[doc[own]] + start[own] - at, size) + np.arange(size.sum())
-                within = np.repeat(start[own] - at, count[own])
-                begin = np.repeat(at - (np.cumsum(count[own]) - count[own]), count[own]) + np.arange(count[own].sum())
-                prints = [Fingerprints(data[where], x).of(begin, begin + LENGTH).view(np.int64) for x in _LETTERS]
-                names = np.repeat(np.asarray(chunk.column("name"))[doc[own]], count[own])
-                yield pa.record_batch({"a": prints[0], "b": prints[1], "name": names, "start": begin + within})
+        for chunk in text_chunks(batch, "slice", STRETCH):
+            heads = np.asarray(chunk.column("head"))
+            if size >= STRETCH and (new := np.flatnonzero(heads != held[-1].column("head")[-1].as_py())).size:
+                yield compared(pa.Table.from_batches([*held, chunk.slice(0, new[0])]))
+                held, size, chunk = [], 0, chunk.slice(new[0])
+            held.append(chunk)
+            size += chunk.column("slice").nbytes
+    if held:
+        yield compared(pa.Table.from_batches(held))
+
+
+def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fingerprint of every string of the slices."""
+    for batch in batches:
+        for chunk in text_chunks(batch, "slice", STRETCH):
+            one, two, owner, place = _string_prints(chunk.column("slice"))
+            starts = np.asarray(chunk.column("start"))[owner] + place
+            yield pa.record_batch({"a": one, "b": two, "name": np.asarray(chunk.column("name"))[owner], "start": starts})
 
 
 class SuffixLevels:
@@ -154,6 +184,7 @@ class SuffixLevels:
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Suffixes, of this batch or earlier ones, whose head is repeated by a suffix of this batch."""
+        self._merge()
         table = self._sorted(docs.mapInArrow(sampled_suffixes, SUFFIX))
         new = self.spark.table(table)
         repeated = new.groupBy("head").count().where("count > 1")
@@ -161,14 +192,15 @@ class SuffixLevels:
         for _, level in self.levels:
             old = self.spark.table(level)
             found = found.unionByName(new.join(old, "head", "left_semi")).unionByName(old.join(new, "head", "left_semi"))
-        found = staged(self.spark, found, "matches")
         self.levels.append((1, table))
+        return staged(self.spark, found, "matches")
+
+    def _merge(self) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (count, one), (_, other) = self.levels.pop(), self.levels.pop()
             merged = self._sorted(self.spark.table(one).unionByName(self.spark.table(other)))
             self.levels.append((2 * count, merged))
             self._drop(one, other)
-        return found
 
     def _drop(self, *tables: str) -> None:
         for table in tables:
@@ -182,22 +214,29 @@ class SuffixLevels:
 def covered(spark: SparkSession, docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Starts of repeated strings, as runs: ``name``, ``start`` and ``strings``."""
     matches = matches.distinct()
-    contents = staged(spark, matches.groupBy("head", "content").agg(F.count("*").alias("n"), F.min(F.struct("name", "start", "strings")).alias("one")), "contents")
+    run = F.struct("head", "name", "start", "strings").alias("run")
+    contents = staged(spark, matches.groupBy("head", "content").agg(F.count("*").alias("n"), F.min(run).alias("run")), "contents")
     whole = matches.join(contents.where("n > 1"), ["head", "content"], "left_semi").select("name", "start", "strings")
-    several = contents.groupBy("head").count().where("count > 1")
-    open_runs = (
-        contents.join(several, "head", "left_semi")
-        .select("one.*")
-        .groupBy("name")
-        .agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    several = contents.groupBy("head").agg(F.count("*").alias("contents")).where("contents > 1")
+    runs = contents.join(several, "head").select("run.name", F.struct("run.*", "contents").alias("run"))
+    text = F.col("text").cast("binary")
+    cut = F.transform(
+        "runs",
+        lambda r: F.struct(*(r[x].alias(x) for x in ("head", "start", "strings", "contents")), F.substring(text, r["start"].cast("int") + 1, r["strings"] + LENGTH - 1).alias("slice")),
     )
-    strings = staged(
-        spark,
-        docs.join(open_runs, "name").select("name", "text", "runs").mapInArrow(run_strings, "a long, b long, name long, start long"),
-        "strings",
+    by_text = docs.join(runs.groupBy("name").agg(F.collect_list("run").alias("runs")), "name")
+    slices = staged(spark, by_text.select("name", F.explode(cut).alias("run")).select("name", "run.*"), "slices")
+    usual = (
+        slices.where(F.col("contents") <= CONTENTS)
+        .select("head", "name", "start", "slice")
+        .repartition("head")
+        .sortWithinPartitions("head")
+        .mapInArrow(repeated_strings, "name long, start long, strings int")
     )
+    strings = slices.where(F.col("contents") > CONTENTS).mapInArrow(single_strings, "a long, b long, name long, start long")
     again = strings.groupBy("a", "b").count().where("count > 1")
-    return whole.unionByName(strings.join(again, ["a", "b"], "left_semi").select("name", "start", F.lit(1).alias("strings")))
+    frequent = strings.join(again, ["a", "b"], "left_semi").select("name", "start", F.lit(1).alias("strings"))
+    return whole.unionByName(usual).unionByName(frequent)
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +263,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, batches: int = 2, buckets: int | None = None) -> DataFrame:
+def without_repeats(spark: SparkSession, docs: DataFrame, batches: int = 3, buckets: int | None = None) -> DataFrame:
     """One row per document: the bytes that are ``kept`` of its text, and the spans of bytes ``removed``.
 
     Every byte in a string of 200 bytes that starts at another place too is removed, at both places. Matches stay
