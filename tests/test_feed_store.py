@@ -191,16 +191,56 @@ def test_upsert_keeps_other_cells_and_inserts_new_keys(spark):
     t = dt.datetime(2026, 1, 1, 2)
     schema = "put_id long, row_key string, qualifier string, value string, put_ts timestamp_ntz"
     # Made-up profile cells: a bulk-loaded row and two later writes.
-    base = spark.createDataFrame([(1, "C100123", "profile:txns", "14", t), (2, "C100123", "profile:fraud_txns", "2", t),
-                                  (3, "C100123", "profile:avg_amount", "1840.50", t),
-                                  (4, "C100123", "profile:max_txn_24h", "6", t),
-                                  (5, "C100123", "profile:risk_flag", "HIGH", t)], schema)
-    updates = spark.createDataFrame([(6, "C100123", "profile:txns", "15", t + dt.timedelta(hours=1)),
-                                     (7, "C200001", "profile:risk_flag", "LOW", t + dt.timedelta(hours=1))], schema)
+    base = spark.createDataFrame([(1, "C777001", "profile:txns", "31", t), (2, "C777001", "profile:fraud_txns", "4", t),
+                                  (3, "C777001", "profile:avg_amount", "962.75", t),
+                                  (4, "C777001", "profile:max_txn_24h", "9", t),
+                                  (5, "C777001", "profile:risk_flag", "HIGH", t)], schema)
+    updates = spark.createDataFrame([(6, "C777001", "profile:txns", "32", t + dt.timedelta(hours=1)),
+                                     (7, "C777002", "profile:risk_flag", "LOW", t + dt.timedelta(hours=1))], schema)
     rows = {r["row_key"]: r for r in profiles.upsert_cells(base, updates).collect()}
-    assert rows["C100123"]["txns"] == "15" and rows["C100123"]["avg_amount"] == "1840.50"
-    assert rows["C100123"]["risk_flag"] == "HIGH"
-    assert rows["C200001"]["risk_flag"] == "LOW" and rows["C200001"]["txns"] is None
+    assert rows["C777001"]["txns"] == "32" and rows["C777001"]["avg_amount"] == "962.75"
+    assert rows["C777001"]["risk_flag"] == "HIGH"
+    assert rows["C777002"]["risk_flag"] == "LOW" and rows["C777002"]["txns"] is None
+
+
+def test_key_with_other_qualifiers_only_has_a_row(spark):
+    schema = "put_id long, row_key string, qualifier string, value string, put_ts timestamp_ntz"
+    cells = spark.createDataFrame([(1, "C777003", "profile:other", "made up", dt.datetime(2026, 1, 1))], schema)
+    store = profiles.apply_cells(cells)
+    assert [r.asDict() for r in store.collect()] == [dict.fromkeys(profiles.STORE_COLUMNS) | {"row_key": "C777003"}]
+    assert profiles.count_keys(store).first()["keys"] == 1
+
+
+def test_csv_outputs_keep_spaces_of_keys(spark, scratch_dir):
+    from txnrisk.plans import pipeline, reports
+    from txnrisk.sources import files
+    keys = ["POS", " POS", "POS "]
+    counts = spark.createDataFrame([(k, 1, 0, 0.5) for k in keys], files.CROSSCHECK_SCHEMA)
+    assert {r.channel for r in files.write_delimited(counts, scratch_dir + "/delimited").collect()} == set(keys)
+    reports.write_reports({"by_channel": counts}, scratch_dir + "/reports")
+    pipeline.write_summaries({"by_channel": counts}, scratch_dir + "/summaries")
+    for folder in ("reports", "summaries"):
+        back = spark.read.option("header", True).csv(f"{scratch_dir}/{folder}/by_channel")
+        assert {r.channel for r in back.collect()} == set(keys)
+
+
+def test_sql_report_rounds_negative_means_away_from_zero(spark):
+    from txnrisk.plans import reports
+    tx = spark.createDataFrame([(-1.00, 0), (-1.98, 1)], "amount double, is_fraud int")
+    assert reports.run_sql_reports(spark, tx, ["overall_fraud"])["overall_fraud"].first()["avg_amount"] == -1.49
+
+
+def test_refresh_keeps_rows_without_a_card(spark):
+    from txnrisk.operators import merge
+    from txnrisk.operators.summaries import card_risk_profile
+    from txnrisk.schema import TRANSACTION_SCHEMA
+    empty = dict.fromkeys(TRANSACTION_SCHEMA.fieldNames())
+    rows = [tuple((empty | {"transaction_id": i, "card_id": c, "amount": 5.0, "is_fraud": 0}).values())
+            for i, c in (("T1", "C1"), ("T2", None), ("T3", None))]
+    merged = spark.createDataFrame(rows, TRANSACTION_SCHEMA)
+    before = card_risk_profile(merged.where("transaction_id <> 'T3'"))
+    after = merge.refresh_profiles(before, merged, merged.where("transaction_id = 'T3'").select("card_id"))
+    assert sorted(map(str, after.collect())) == sorted(map(str, card_risk_profile(merged).collect()))
 
 
 def test_typed_csv_read_nulls_bad_cells(spark, scratch_dir):

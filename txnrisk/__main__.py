@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"txnrisk-{args.job}")
-    if not SparkSession.getActiveSession():
+    if "PYSPARK_GATEWAY_PORT" not in os.environ and not SparkSession.getActiveSession():  # not launched by spark-submit
         builder = builder.master("local[*]").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.dataset)

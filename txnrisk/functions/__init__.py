@@ -5,12 +5,10 @@ from txnrisk.functions.features import (
     amount_band,
     band,
     calendar_columns,
-    channel_label,
     epoch_micros,
     high_velocity,
     is_night,
     log_amount,
-    parse_timestamp,
     rapid_repeat,
     risk_flag,
     velocity_flag,
@@ -19,12 +17,11 @@ from txnrisk.functions.measures import (
     cents,
     fraud_amount,
     fraud_cents,
-    round_half_up,
     round_ratio,
 )
 
 __all__ = [
-    "age_group", "amount_band", "band", "calendar_columns", "channel_label", "epoch_micros",
-    "high_velocity", "is_night", "log_amount", "parse_timestamp", "rapid_repeat", "risk_flag",
-    "velocity_flag", "cents", "fraud_amount", "fraud_cents", "round_half_up", "round_ratio",
+    "age_group", "amount_band", "band", "calendar_columns", "epoch_micros",
+    "high_velocity", "is_night", "log_amount", "rapid_repeat", "risk_flag",
+    "velocity_flag", "cents", "fraud_amount", "fraud_cents", "round_ratio",
 ]

@@ -27,11 +27,6 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c: ColumnOrName) -> Column:
-    """Normalise a time column to a zone-less timestamp; unparsable text becomes NULL."""
-    return _col(c).try_cast("timestamp_ntz")
-
-
 def epoch_micros(c: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
@@ -102,12 +97,3 @@ def risk_flag(fraud_txns: ColumnOrName = "fraud_txns", high: int = 2) -> Column:
     """'HIGH' at ``high`` or more frauds, 'MEDIUM' at one, else 'LOW' (NULL included)."""
     f = _col(fraud_txns)
     return F.when(f >= high, "HIGH").when(f == 1, "MEDIUM").otherwise("LOW")
-
-
-def channel_label(channel: ColumnOrName = "channel", card_present: ColumnOrName = "card_present") -> Column:
-    """Chart label such as 'POS (card present)'."""
-    present = _col(card_present)
-    suffix = (F.when(present == 1, F.lit(" (card present)"))
-              .when(present == 0, F.lit(" (card not present)"))
-              .otherwise(F.lit("")))
-    return F.concat(_col(channel), suffix)

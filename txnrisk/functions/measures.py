@@ -44,11 +44,6 @@ def round_ratio(num: ColumnOrName, den: ColumnOrName, digits: int, scale: int =
     return F.when(d != 0, value)
 
 
-def round_half_up(x: ColumnOrName, digits: int) -> Column:
-    """Half-up rounding of a DOUBLE on its decimal expansion (Spark's ``round``)."""
-    return F.round(_col(x), digits)
-
-
 def fraud_cents(label: ColumnOrName = "is_fraud", amount: ColumnOrName = "amount") -> Column:
     """Cents of a fraud row (label 1), else NULL; sum it for the fraud amount."""
     return F.when(_col(label) == 1, cents(amount))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_cards_by_merchant(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_cards_by_merchant(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and estimated distinct cards per merchant (relative standard error ``rsd``)."""
     return tx.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("txns"),

@@ -31,8 +31,8 @@ def apply_cells(cells: DataFrame) -> DataFrame:
 
     Per (key, qualifier) the value of the write with the greatest ``put_ts``
     wins, ties by the greatest ``put_id``. Values stay text exactly as
-    written. Unknown qualifiers are ignored; a qualifier a key never had is
-    NULL. A key with many writes is reduced map-side by the partial
+    written. A key with other qualifiers only still has a row; a qualifier a key never
+    had is NULL. A key with many writes is reduced map-side by the partial
     aggregate before the shuffle.
     """
     version = F.struct("put_ts", "put_id")
@@ -40,8 +40,7 @@ def apply_cells(cells: DataFrame) -> DataFrame:
         F.max_by(F.col("value"), F.when(F.col("qualifier") == q, version)).alias(c)
         for q, c in PROFILE_QUALIFIERS
     ]
-    known = [q for q, _ in PROFILE_QUALIFIERS]
-    return cells.filter(F.col("qualifier").isin(*known)).groupBy("row_key").agg(*picks)
+    return cells.groupBy("row_key").agg(*picks)
 
 
 def upsert_cells(store_cells: DataFrame, updates: DataFrame) -> DataFrame:

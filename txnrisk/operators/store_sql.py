@@ -11,7 +11,7 @@ _QUALIFIERS = [("profile:txns", "txns"), ("profile:fraud_txns", "fraud_txns"),
 
 STORE = "SELECT row_key, " + ", ".join(
     f"arg_max(value, (put_ts, put_id)) FILTER (WHERE qualifier = '{q}') AS {c}" for q, c in _QUALIFIERS
-) + " FROM profile_cells WHERE qualifier IN (" + ", ".join(f"'{q}'" for q, _ in _QUALIFIERS) + ") GROUP BY row_key"
+) + " FROM profile_cells GROUP BY row_key"
 
 CARD_PROFILE_UPSERT = STORE
 CARD_PROFILE_LOAD = CARD_RISK_PROFILE
@@ -27,8 +27,7 @@ SELECT row_key, risk_flag, fraud_txns, risk_flag IS NOT NULL AS has_flag FROM ({
 WHERE risk_flag = 'HIGH' OR risk_flag IS NULL
 """
 
-PROFILE_COUNT = "SELECT count(DISTINCT row_key) AS keys FROM profile_cells WHERE qualifier IN (" + ", ".join(
-    f"'{q}'" for q, _ in _QUALIFIERS) + ")"
+PROFILE_COUNT = "SELECT count(DISTINCT row_key) AS keys FROM profile_cells"
 
 SEGMENT_SHARES = f"""
 SELECT channel, txns, fraud_txns,

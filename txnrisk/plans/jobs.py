@@ -437,17 +437,9 @@ def reload_months(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- risk models
 
-_FITTED: dict[tuple[str, str, str], str] = {}
-
-
-def fitted_model(spark: SparkSession, base: str, kind: str):
-    """Fit (or reuse) a model of ``kind`` on ``base``; the pipeline with its encoders is saved for reuse."""
-    key = (spark.sparkContext.applicationId, base, kind)
-    path = _FITTED.get(key)
-    if path is None:
-        path = models.save(models.train(_tx(spark, base), kind), scratch_path(spark, f"model-{kind}"))
-        _FITTED[key] = path
-    return models.load(path)
+def fitted_model(spark: SparkSession, base: str, kind: str, saved: str | None = None):
+    """A model of ``kind`` fitted on ``base`` as it is now, or the one saved under the path ``saved``."""
+    return models.load(saved) if saved else models.train(_tx(spark, base), kind)
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:

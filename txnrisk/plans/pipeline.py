@@ -90,7 +90,8 @@ def write_summaries(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     def writer(name: str, df: DataFrame) -> Callable[[], str]:
         def write() -> str:
             path = f"{out.rstrip('/')}/{name}"
-            (df if name in _UNBOUNDED else df.coalesce(1)).write.mode("overwrite").option("header", True).csv(path)
+            parts = df if name in _UNBOUNDED else df.coalesce(1)
+            parts.write.mode("overwrite").options(header=True, **files.EXACT_TEXT).csv(path)
             return path
         return write
 

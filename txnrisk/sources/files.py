@@ -40,6 +40,9 @@ def write_validation(tx: DataFrame, path: str) -> DataFrame:
     return rows.filter(F.col("status") == "accepted").drop("status", "reason")
 
 
+#: Options that keep the spaces around a text in a CSV file, so that different keys stay different.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 CROSSCHECK_SCHEMA = "channel string, txns long, fraud_txns long, fraud_amount double"
 
 
@@ -49,7 +52,7 @@ def write_delimited(df: DataFrame, path: str, schema: str = CROSSCHECK_SCHEMA) -
     Only for results bounded by a fixed domain (here one row per channel), so
     a single output file is safe.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", False).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(header=False, **EXACT_TEXT).csv(path)
     return df.sparkSession.read.schema(schema).option("header", False).csv(path)
 
 

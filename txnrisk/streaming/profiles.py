@@ -25,7 +25,7 @@ CELL_SCHEMA = "put_id long, row_key string, qualifier string, value string, put_
 def start_profile_updates(spark: SparkSession, cells_path: str, updates: str, checkpoint: str,
                           files_per_batch: int = 1) -> StreamingQuery:
     cells = (spark.readStream.schema(CELL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(cells_path).filter(F.col("qualifier").isin(*[q for q, _ in PROFILE_QUALIFIERS])))
+             .parquet(cells_path))
     version = F.struct("put_ts", "put_id")
     rows = cells.groupBy("row_key").agg(*[
         F.max_by(F.col("value"), F.when(F.col("qualifier") == q, version)).alias(c) for q, c in PROFILE_QUALIFIERS
