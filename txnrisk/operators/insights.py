@@ -207,7 +207,7 @@ RECONCILIATION_CHECKS = [
 def reconcile_totals(tx: DataFrame) -> DataFrame:
     """The seven total checks between the pipeline's summaries and the SQL reports.
 
-    Three scans feed all seven: one global aggregate (rows, label sum, split
+    A few grouped passes feed all seven: one global aggregate (rows, label sum, split
     sides), the overall report, and one grouping-sets pass that builds the
     category, channel, hour and month summaries together. Segment sums are
     then totalled over the small grouped table. All sides end in one row,
