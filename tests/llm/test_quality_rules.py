@@ -43,3 +43,10 @@ def test_plan_has_no_python_and_no_shuffle(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = quality_rules.judged(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def test_results_can_be_filtered(spark, tmp_path):
+    spark.createDataFrame([(1, "short"), (2, "the road and the town " * 3)], "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert quality_rules.judged(docs).where("not kept").count() == 2
+    assert quality_rules.passing(docs).count() == 0

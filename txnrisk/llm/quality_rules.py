@@ -87,7 +87,11 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def failures(rules: tuple[Rule, ...] = RULES) -> Column:
-    """The names of the rules that a row of counts fails, in the order of the table."""
+    """The names of the rules that a row of counts fails, in the order of the table.
+
+    The row number, never negative, keeps later filters above the counts: moved below them, a filter would repeat their
+    expressions so often that planning doesn't end.
+    """
     broken = []
     for rule in rules:
         measure, outside = F.expr(rule.measure), F.lit(False)
@@ -96,7 +100,7 @@ def failures(rules: tuple[Rule, ...] = RULES) -> Column:
         if rule.most is not None:
             outside = outside | (measure > rule.most)
         broken.append(F.when(outside, F.lit(rule.name)))
-    return F.array_compact(F.array(*broken))
+    return F.when(F.monotonically_increasing_id() >= 0, F.array_compact(F.array(*broken)))
 
 
 def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -116,4 +120,4 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that fail no rule, with all their columns, whatever those are named."""
     counts = text_counts(docs.select(F.struct("*").alias("_row"), "text"))
-    return counts.where(F.size(failures(rules)) == 0).select("_row.*")
+    return counts.select("_row", failures(rules).alias("_failed")).where(F.size("_failed") == 0).select("_row.*")
