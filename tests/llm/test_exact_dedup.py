@@ -4,6 +4,10 @@ import re
 from txnrisk.llm import exact_dedup
 
 
+def exact_digest(text):
+    return hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).hexdigest()
+
+
 def test_groups_with_heavy_and_light_texts(spark):
     texts = ["hot  text"] * 40 + ["hot\ttext"] * 20 + [None, "", " ", "a b", "a\n b", "A b", " a b"] + [f"t{i}" for i in range(40)]
     rows = [(1000 - i, t, "x") for i, t in enumerate(texts)] + [(None, "t1", "x"), (None, "only null", "x"), (7, "same", "x"), (7, "same", "x")]
@@ -13,13 +17,20 @@ def test_groups_with_heavy_and_light_texts(spark):
     for i, t in clean:
         ids = [j for j, u in clean if u == t]
         keep = min((j for j in ids if j is not None), default=None)
-        want.append((i, keep, len(ids), i == keep, hashlib.sha256(t.encode()).hexdigest()))
+        want.append((i, keep, len(ids), i == keep, exact_digest(t)))
     for share in (0.1, 0.9):
         found = [tuple(r) for r in exact_dedup.copy_groups(spark, docs, share).collect()]
         assert sorted(found, key=str) == sorted(want, key=str)
     left = exact_dedup.without_copies(spark, docs)
     assert left.columns == docs.columns
-    assert left.count() == sum(w[3] or w[0] is None for w in want)
+    stay = {(w[1], w[4]) for w in want}
+    assert sorted(map(str, stay)) == sorted(str((r.doc_id, exact_digest(r.text))) for r in left.collect())
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rows = [(3, "copied"), (5, "copied"), (5, "alone"), (5, "alone")]
+    left = exact_dedup.without_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == [(3, "copied"), (5, "alone")]
 
 
 def test_heavy_groups_are_verified_and_few(spark):

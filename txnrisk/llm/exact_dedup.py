@@ -58,9 +58,20 @@ def copy_groups(spark: SparkSession, docs: DataFrame, heavy_share: float = HEAVY
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """The documents that stay: those with the smallest id among equal texts, with all their columns.
+    """One document of each group of equal texts, with all its columns: the one with the smallest id.
 
-    A document without an id can't be named for removal, so it stays.
+    Of rows that repeat both id and text, any one stays. Rows that share an id but not the text are judged apart.
     """
-    dropped = copy_groups(spark, docs, heavy_share).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    groups = copy_groups(spark, docs, heavy_share).groupBy("doc_id", "text_sha256")
+    unlike = staged(
+        spark,
+        groups.agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
+        .where("n > 1 or not kept")
+        .select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"), "kept"),
+        "copies",
+    )
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest(F.col("text")).alias("text_sha256"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("digest"))
+    single = rows.join(unlike, same, "left_anti").select("row.*")
+    repeated = rows.join(unlike.where("kept"), same).groupBy("doc_id", "text_sha256").agg(F.first("row").alias("row"))
+    return single.union(repeated.select("row.*"))
