@@ -1,8 +1,8 @@
 """Structured Streaming over the landed feed: ingest, late-line routing, hourly counts, velocity alerts.
 
-The source is the landing folder itself: each landed CSV file is read whole
-by the file source (``wholetext``), split into numbered lines and parsed with
-the same built-in expressions as the batch parser.
+The source is the landing folder itself: landed CSV files are read by line,
+a large file by several tasks. Each micro-batch numbers its lines and parses
+them with the same built-in expressions as the batch parser.
 
 Sinks are ``foreachBatch`` writers that put each micro-batch's output in its
 own ``batch_id=<n>`` folder. With the query's checkpoint this makes every
@@ -21,7 +21,7 @@ stream of changes (+1 stored, -1 displaced), so they follow the store exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,18 +33,32 @@ INGEST_COLUMNS = FEED_COLUMNS + ["arrival_date"]
 
 
 def landed_lines(spark: SparkSession, landing_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of ``file_name, line_no, line`` from whole landed files.
+    """A stream of ``file_name, block, line`` from landed files, each file read by as many tasks as it has blocks.
 
-    ``file_name`` is the path from its ``landing/`` folder on. A final empty
-    piece after the file's last newline is not a line.
+    ``file_name`` is the path from its ``landing/`` folder on, ``block`` the
+    place in the file where the task that read the line began. Nothing after
+    the file's last newline is not a line.
     """
-    files = (spark.readStream.format("text").option("wholetext", True)
-             .option("maxFilesPerTrigger", files_per_batch).load(landing_glob)
-             .select(F.regexp_extract(F.col("_metadata.file_path"), r"(landing/.*)$", 1).alias("file_name"),
-                     F.split(F.col("value"), "\n", -1).alias("_lines")))
-    lines = files.select("file_name", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_pos", "line"))
-    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.filter(~last_empty).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    return (spark.readStream.format("text").option("lineSep", "\n")
+            .option("maxFilesPerTrigger", files_per_batch).load(landing_glob)
+            .select(F.regexp_extract(F.col("_metadata.file_path"), r"(landing/.*)$", 1).alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` of a micro-batch of ``landed_lines``.
+
+    Lines of a block keep their order in the task that read them, so a line's
+    number is its place in the block plus the lines of the blocks before.
+    Only the counts of blocks are shuffled.
+    """
+    lines = batch.withColumn("_at", F.monotonically_increasing_id())
+    blocks = lines.groupBy("file_name", "block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("file_name", "block",
+                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return (lines.join(shifts, on=["file_name", "block"])
+            .select("file_name", (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"), "line"))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -74,13 +88,13 @@ def start_ingest(spark: SparkSession, landing_glob: str, store: str, quarantine:
     superseded in ``<store>/superseded``; a later copy adds nothing. Stored
     batches are never rewritten; ``ingested`` reads the current versions.
     """
-    parsed = parse_lines(landed_lines(spark, landing_glob, files_per_batch))
+    landed = landed_lines(spark, landing_glob, files_per_batch)
     key = F.struct("arrival_date", "file_name", "line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Parsed once for both sinks; the cached batch also keeps the filters
         # below from re-inlining every cell conversion.
-        batch = batch.persist()
+        batch = parse_lines(numbered_lines(batch)).persist()
         try:
             _ingest_batch(batch, batch_id)
         finally:
@@ -113,7 +127,7 @@ def start_ingest(spark: SparkSession, landing_glob: str, store: str, quarantine:
             f"{store}/superseded", batch_id)
         _write_batch(keep.select(*INGEST_COLUMNS), rows, batch_id)
 
-    writer = parsed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = landed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -146,10 +160,10 @@ def ingested(spark: SparkSession, store: str) -> DataFrame:
 def start_late_router(spark: SparkSession, landing_glob: str, late: str, on_time: str, checkpoint: str,
                       files_per_batch: int = 1, lateness_days: int = 2) -> StreamingQuery:
     """Route every parsed line timed before (arrival day - ``lateness_days``) to the late table; pass the rest on."""
-    parsed = parse_lines(landed_lines(spark, landing_glob, files_per_batch))
+    landed = landed_lines(spark, landing_glob, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = parse_lines(numbered_lines(batch)).persist()
         try:
             _route_batch(batch, batch_id)
         finally:
@@ -165,7 +179,7 @@ def start_late_router(spark: SparkSession, landing_glob: str, late: str, on_time
             F.datediff("arrival_date", F.to_date("transaction_ts")).alias("lateness_days")), late, batch_id)
         _write_batch(rows.filter(~is_late).select(*INGEST_COLUMNS), on_time, batch_id)
 
-    return (parsed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (landed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
@@ -245,7 +259,13 @@ def start_velocity_alerts(spark: SparkSession, store: str, alerts: str, checkpoi
         recounted = (counted.filter(F.col("transaction_ts") >= F.col("_lo"))
                      .select("transaction_id", "card_id", "transaction_ts", "txn_count_24h",
                              (F.col("txn_count_24h") >= minimum).alias("alert")))
-        _write_batch(recounted, alerts, batch_id)
+        # A row displaced by a version without a time is counted no more, so its alert is withdrawn.
+        timed = current.filter(F.col("transaction_ts").isNotNull())
+        withdrawn = (batch.filter(F.col("sign") == -1).join(timed, on="transaction_id", how="left_anti")
+                     .select("transaction_id", "card_id", "transaction_ts",
+                             F.lit(0).cast(recounted.schema["txn_count_24h"].dataType).alias("txn_count_24h"),
+                             F.lit(False).alias("alert")))
+        _write_batch(recounted.unionByName(withdrawn), alerts, batch_id)
 
     return (changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
