@@ -48,6 +48,9 @@ def test_metrics_document_counts_and_checks(metrics, sf0001):
     assert set(metrics["null_counts"]) == set(TRANSACTION_COLUMNS)
     assert len(metrics["reconciliation"]) == 7
     assert {r["split"] for r in metrics["split"]} == {"train", "test"}
+    assert metrics["distinct_cards"] == duck(sf0001, "SELECT count(DISTINCT card_id) FROM card_txns").iloc[0, 0]
+    flags = duck(sf0001, sql.CARD_RISK_DISTRIBUTION).set_index("risk_flag")["cards"].to_dict()
+    assert {k: v for k, v in metrics["card_risk_distribution"].items() if v is not None} == flags
 
 
 def test_metrics_document_models(metrics):

@@ -18,7 +18,7 @@ from txnrisk.plans import jobs
 def available_jobs() -> list[str]:
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__
-                  and list(inspect.signature(f).parameters) == ["spark", "base"])
+                  and [p.name for p in inspect.signature(f).parameters.values() if p.default is p.empty] == ["spark", "base"])
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
 from txnrisk.operators import (
-    approx, evaluation, features, history, insights, merge, models, profiles, quality, ranking, screening,
+    approx, charts, drift, evaluation, features, history, insights, merge, models, profiles, quality, ranking, screening,
     summaries,
 )
-from txnrisk.plans import pipeline
+from txnrisk.plans import pipeline, reports
+from txnrisk.schema import TRANSACTION_COLUMNS
 from txnrisk.sources import catalog, feed, files, tables, zones
 
 
@@ -328,8 +329,9 @@ def incremental_profile_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profile store
 
-def _store(spark: SparkSession, base: str) -> DataFrame:
-    return profiles.apply_cells(tables.profile_cells(spark, base))
+def _store(spark: SparkSession, base: str, store: str | None) -> DataFrame:
+    """The profile store written at ``store``; without a path, a new one from the cell writes in ``base``."""
+    return spark.read.parquet(store) if store else card_profile_upsert(spark, base)
 
 
 def card_profile_load(spark: SparkSession, base: str) -> DataFrame:
@@ -340,29 +342,30 @@ def card_profile_load(spark: SparkSession, base: str) -> DataFrame:
 
 def card_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Apply versioned cell writes and write a new snapshot of the profile store."""
-    return profiles.write_sorted_by_key(_store(spark, base), "row_key", scratch_path(spark, "profile-store"))
+    cells = profiles.apply_cells(tables.profile_cells(spark, base))
+    return profiles.write_sorted_by_key(cells, "row_key", scratch_path(spark, "profile-store"))
 
 
-def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
+def profile_lookup(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Store rows of every card with a fraud-labelled transaction."""
     keys = (tables.card_txns(spark, base, ["card_id", "is_fraud"]).filter(F.col("is_fraud") == 1)
             .select(F.col("card_id").alias("row_key")))
-    return profiles.lookup(_store(spark, base), keys)
+    return profiles.lookup(_store(spark, base, store), keys)
 
 
-def profile_scan(spark: SparkSession, base: str) -> DataFrame:
+def profile_scan(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """The first five store rows in key order."""
-    return profiles.scan(_store(spark, base))
+    return profiles.scan(_store(spark, base, store))
 
 
-def high_risk_profiles(spark: SparkSession, base: str) -> DataFrame:
+def high_risk_profiles(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Store rows flagged HIGH, plus rows without a flag cell (with has_flag false)."""
-    return profiles.filter_flag(_store(spark, base)).select("row_key", "risk_flag", "fraud_txns", "has_flag")
+    return profiles.filter_flag(_store(spark, base, store)).select("row_key", "risk_flag", "fraud_txns", "has_flag")
 
 
-def profile_count(spark: SparkSession, base: str) -> DataFrame:
+def profile_count(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Number of keys in the profile store."""
-    return profiles.count_keys(_store(spark, base))
+    return profiles.count_keys(_store(spark, base, store))
 
 
 # ---------------------------------------------------------------- insights and reconciliation
@@ -486,6 +489,19 @@ def fraud_analysis_run(spark: SparkSession, base: str) -> DataFrame:
                                        scratch_path(spark, "fraud-analysis"))
 
 
+def csv_reports(spark: SparkSession, base: str) -> DataFrame:
+    """The eight SQL reports over the CSV files under the path ``base``; fails if the written totals disagree."""
+    return reports.reports_from_csv(spark, base, scratch_path(spark, "csv-reports"))
+
+
+def csv_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """The whole batch analysis over the well-formed lines of the CSV files under the path ``base``."""
+    tx = feed.feed_rows(feed.parse_lines(tables.spread(feed.csv_lines(spark, base))))
+    out = scratch_path(spark, "csv-analysis")
+    stored = files.write_parquet(tx.select(*TRANSACTION_COLUMNS), f"{out}/transactions")
+    return pipeline.run_fraud_analysis(spark, stored, tables.state_regions(spark), out)
+
+
 def write_run_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The metrics document of a whole run, as written and read back."""
     return fraud_analysis_run(spark, base)
@@ -507,3 +523,23 @@ def merchant_daily_rates(spark: SparkSession, base: str) -> DataFrame:
 def card_channel_mix(spark: SparkSession, base: str) -> DataFrame:
     """Each card's rows by channel and card presence, and their share."""
     return screening.card_channel_mix(_tx(spark, base))
+
+
+def compromise_points(spark: SparkSession, base: str) -> DataFrame:
+    """Per merchant, how many of its cards later had fraud at another merchant."""
+    return screening.compromise_points(_tx(spark, base))
+
+
+def merchant_history_features(spark: SparkSession, base: str) -> DataFrame:
+    """Each transaction with its merchant's earlier rows, frauds, fraud rate and mean amount."""
+    return screening.merchant_history_features(_tx(spark, base))
+
+
+def score_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Training and test scores of each logged model by score band, with each band's drift."""
+    return drift.score_drift(tables.read_table(spark, base, "train_scores"), tables.txn_scores(spark, base), _tx(spark, base))
+
+
+def chart_data(spark: SparkSession, base: str) -> DataFrame:
+    """The points of the report's charts: fraud rates by category, hour and channel, and fraud caught per model."""
+    return charts.chart_data(_tx(spark, base), tables.txn_scores(spark, base))

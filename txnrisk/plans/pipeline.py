@@ -122,8 +122,11 @@ def evaluate_scored(scored: DataFrame, name: str, work: str) -> dict:
 
 
 def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, out: str,
-                       model_kinds: tuple[str, ...] = MODEL_KINDS) -> DataFrame:
-    """Run the whole analysis writing under ``out``; return the metrics document read back (one row)."""
+                       model_kinds: tuple[str, ...] = MODEL_KINDS, strict: bool = False) -> DataFrame:
+    """Run the whole analysis writing under ``out``; return the metrics document read back (one row).
+
+    Totals that disagree are logged and listed in the document; with ``strict`` they fail the run once it is written.
+    """
     out = out.rstrip("/")
     clock = StageClock()
     metrics: dict = {}
@@ -142,9 +145,11 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
     base = processed.select(*PROCESSED_COLUMNS[:16])
     paths = write_summaries(named_summaries(base, regions, f"{out}/work"), f"{out}/summaries")
     metrics["summaries"] = paths
+    profile = spark.read.schema(summaries.card_risk_profile(base).schema).options(
+        header=True, **files.EXACT_TEXT).csv(paths["card_risk_profile"])
     metrics["card_risk_distribution"] = {
-        r["risk_flag"]: r["cards"] for r in _rows(summaries.card_risk_distribution(summaries.card_risk_profile(base)))}
-    metrics["distinct_cards"] = _rows(summaries.distinct_cards(base))[0]["cards"]
+        r["risk_flag"]: r["cards"] for r in _rows(summaries.card_risk_distribution(profile))}
+    metrics["distinct_cards"] = _rows(summaries.distinct_cards(profile))[0]["cards"]
     clock.tick("summaries")
 
     metrics["split"] = _rows(features.time_split_stats(base))
@@ -171,7 +176,10 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
     metrics["reconciliation_failed"] = insights.signal_failures(checks)
     clock.tick("reconcile")
     metrics["timings_sec"] = clock.marks
-    return write_metrics(spark, metrics, f"{out}/metrics")
+    document = write_metrics(spark, metrics, f"{out}/metrics")
+    if strict and metrics["reconciliation_failed"]:
+        raise insights.ReconciliationError("reconciliation checks failed: " + ", ".join(metrics["reconciliation_failed"]))
+    return document
 
 
 def write_metrics(spark: SparkSession, metrics: dict, path: str) -> DataFrame:
