@@ -60,3 +60,17 @@ def test_url_model_on_held_out_urls(spark):
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert url_filter.verdicts(pages.limit(0), model).count() == 0
+
+
+def test_suffix_statistics_count_urls_outside_the_fitted_sample(spark):
+    """Hosts made up for the test; only their labels tell good from bad."""
+    urls = [(f"http://h{i % 400:03}.example.org/{i // 400}", float(i % 400 % 4 == 0)) for i in range(1200)]
+    labelled = spark.createDataFrame(urls, "url string, label double")
+    model = url_filter.fitted(spark, labelled, fit_rows=150)
+    shares = {r.suffix: r.share for r in model.suffixes.collect()}
+    assert shares == {f"h{i:03}.example.org": ((i % 4 == 0) * 3 + 0.25) / 4 for i in range(400)}
+    judged = url_filter.verdicts(labelled.withColumn("page_id", F.monotonically_increasing_id()), model, {})
+    blocked = {r.host for r in judged.where("verdict = 'block'").select("host").distinct().collect()}
+    assert blocked == {f"h{i:03}.example.org" for i in range(0, 400, 4)}
+    rare = spark.createDataFrame([(u, float(i == 7)) for i, (u, _) in enumerate(urls)], "url string, label double")
+    assert url_filter.verdicts(judged.selectExpr("page_id", "host as url"), url_filter.fitted(spark, rare, 20)).count() == 1200

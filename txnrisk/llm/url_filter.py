@@ -26,8 +26,6 @@ RULES = {
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
 #: Labelled URLs to fit on, at most; the smallest hashes are taken.
 FIT_ROWS = 20_000
-#: A host suffix needs so many labelled URLs for statistics of its own, so there are FIT_ROWS / SUFFIX_ROWS at most.
-SUFFIX_ROWS = 5
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -95,7 +93,7 @@ class UrlModel:
 
 
 def _assembled(rows: DataFrame, suffixes: DataFrame, usual: float) -> DataFrame:
-    known = rows.join(F.broadcast(suffixes), "suffix", "left").withColumn("f_suffix", F.coalesce("share", F.lit(usual)))
+    known = rows.join(suffixes, "suffix", "left").withColumn("f_suffix", F.coalesce("share", F.lit(usual)))
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
 
@@ -108,19 +106,25 @@ def labelled_by_words(urls: DataFrame, words: tuple[str, ...] = UNWANTED_WORDS)
 
 
 def fitted(spark: SparkSession, labelled: DataFrame, fit_rows: int = FIT_ROWS) -> UrlModel:
-    """Trees fitted on labelled URLs (``url``, ``label`` 0 or 1). With one label only, all URLs get its share."""
-    taken = labelled.orderBy(F.xxhash64("url"), "url", "label").limit(fit_rows)
-    rows = taken.withColumn("host", host(F.col("url"))).withColumn("path", path(F.col("url")))
-    sample = staged(spark, lexical(rows), "labelled-urls")
-    usual = sample.agg(F.avg("label")).first()[0] or 0.0
-    suffixes = staged(
+    """Trees fitted on labelled URLs (``url``, ``label`` 0 or 1). With one label only, all URLs get its share.
+
+    The trees are fitted on ``fit_rows`` URLs at most. The statistics of host suffixes count all labelled URLs.
+    """
+
+    def with_features(urls: DataFrame) -> DataFrame:
+        return lexical(urls.withColumn("host", host(F.col("url"))).withColumn("path", path(F.col("url"))))
+
+    counts = staged(
         spark,
-        sample.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("bad")).where(F.col("n") >= SUFFIX_ROWS)
-        .select("suffix", ((F.col("bad") + usual) / (F.col("n") + 1)).alias("share")),
+        with_features(labelled).groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("bad")),
         "url-suffixes",
     )
+    usual = counts.agg(F.try_divide(F.sum("bad"), F.sum("n"))).first()[0] or 0.0
+    suffixes = counts.select("suffix", ((F.col("bad") + usual) / (F.col("n") + 1)).alias("share"))
     if usual in (0.0, 1.0):
         return UrlModel(None, suffixes, usual)
+    taken = labelled.orderBy(F.xxhash64("url"), "url", "label").limit(fit_rows)
+    sample = staged(spark, with_features(taken), "labelled-urls")
     trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, seed=1)
     return UrlModel(trees.fit(_assembled(sample, suffixes, usual)), suffixes, usual)
 
