@@ -64,3 +64,20 @@ def test_long_texts_repeated_rows_and_empty_table(spark):
     left = sorted((r.doc_id, len(r.kept)) for r in repeats.without_repeats(spark, docs, 2, 2).collect())
     assert left == [(1, 2_299_700), (2, 0), (3, 500), (3, 500)]
     assert repeats.without_repeats(spark, docs.limit(0), 2, 2).count() == 0
+
+
+def test_a_repeated_row_is_no_second_place(spark):
+    """Texts made up for the test: pairs that share a passage too short to be removed, one of each pair in two rows."""
+    rng = random.Random(10)
+
+    def prose(n):
+        return "".join(rng.choice("abcdefgh") for _ in range(n))
+
+    rows = []
+    for i in range(0, 40, 2):
+        shared = prose(rng.randint(100, 199))
+        one, other = ((i + k, prose(300) + shared + prose(300)) for k in range(2))
+        rows += [one, one, other]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, bytes(r.kept).decode()) for r in repeats.without_repeats(spark, docs, 2, 2).collect()]
+    assert sorted(left) == sorted(rows)

@@ -212,7 +212,7 @@ class SuffixLevels:
 
 
 def covered(spark: SparkSession, docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Starts of repeated strings, as runs: ``name``, ``start`` and ``strings``."""
+    """Starts of repeated strings, as runs: ``name``, ``start`` and ``strings``. Rows that share a name are one document."""
     matches = matches.distinct()
     run = F.struct("head", "name", "start", "strings").alias("run")
     contents = staged(spark, matches.groupBy("head", "content").agg(F.count("*").alias("n"), F.min(run).alias("run")), "contents")
@@ -224,7 +224,7 @@ def covered(spark: SparkSession, docs: DataFrame, matches: DataFrame) -> DataFra
         "runs",
         lambda r: F.struct(*(r[x].alias(x) for x in ("head", "start", "strings", "contents")), F.substring(text, r["start"].cast("int") + 1, r["strings"] + LENGTH - 1).alias("slice")),
     )
-    by_text = docs.join(runs.groupBy("name").agg(F.collect_list("run").alias("runs")), "name")
+    by_text = docs.join(runs.groupBy("name").agg(F.collect_list("run").alias("runs")), "name").dropDuplicates(["name"])
     slices = staged(spark, by_text.select("name", F.explode(cut).alias("run")).select("name", "run.*"), "slices")
     usual = (
         slices.where(F.col("contents") <= CONTENTS)
@@ -272,13 +272,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, batches: int = 3, buck
     """
     named = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("name", F.xxhash64("doc_id", "text"))
     levels = SuffixLevels(spark, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    distinct = named.where(F.octet_length("text") >= LENGTH).select("name", "text")
+    long = named.where(F.octet_length("text") >= LENGTH).select("name", "text")
     matches = None
     for k in range(batches):
-        found = levels.add(distinct.where(F.pmod("name", F.lit(batches)) == k))
+        found = levels.add(long.where(F.pmod("name", F.lit(batches)) == k))
         matches = found if matches is None else matches.unionByName(found)
     levels.close()
-    runs = covered(spark, distinct, matches).groupBy("name").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    runs = covered(spark, long, matches).groupBy("name").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
         named.join(runs, "name", "left")
