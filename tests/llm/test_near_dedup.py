@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from txnrisk.llm import near_dedup
@@ -74,3 +76,20 @@ def test_one_document_of_each_component_stays_with_its_columns(spark):
 
 def test_empty_table(spark):
     assert near_dedup.near_copies(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pairs_at_the_threshold_with_unlike_signatures_are_linked(spark):
+    """Of many made-up pairs with a similarity of 0.80, those whose signatures agree least but share a region."""
+    pairs = []
+    for i in range(6000):
+        words = [f"{i}w{k}" for k in range(54)]
+        pairs += [" ".join(words), " ".join(words[:44])]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(pairs))), "text": pairs})
+    signed = pa.Table.from_batches(near_dedup.signatures(iter([batch])))
+    hashes = np.frombuffer(b"".join(signed["signature"].to_pylist()), np.uint16).reshape(len(pairs) // 2, 2, -1)
+    same = hashes[:, 0] == hashes[:, 1]
+    region = same.reshape(len(same), -1, near_dedup.DEPTH).all(axis=2).any(axis=1)
+    unlike = np.flatnonzero(region & (same.sum(axis=1) <= 40) & (same.sum(axis=1) >= 38))
+    assert len(unlike)
+    docs = spark.createDataFrame([(int(d), pairs[d]) for i in unlike for d in (2 * i, 2 * i + 1)], "doc_id long, text string")
+    assert {r.doc_id for r in near_dedup.near_copies(spark, docs, 80).where("kept").collect()} == {2 * i for i in unlike}

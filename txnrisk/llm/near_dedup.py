@@ -13,6 +13,7 @@ returns a spanning forest instead of its pairs, so output stays linear in the nu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,9 +30,6 @@ from txnrisk.llm.words import Words, mixed, text_chunks
 SHINGLE_WORDS = 5
 TREES = 16
 DEPTH = 4
-#: Classes whose signatures agree in less than this share aren't compared on whole sets. Of 64 hashes of two documents
-#: with a similarity of 0.85, so few agree about once in a million pairs.
-LEAST_AGREEMENT = 0.64
 #: Most rows, and most shingles, of a block of a region or cluster.
 BLOCK_ROWS = 4000
 BLOCK_SHINGLES = 2_000_000
@@ -124,14 +122,30 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "group") -> Itera
         yield pa.Table.from_batches(waiting)
 
 
+def least_agreement(percent: int) -> int:
+    """How many hashes of two signatures must agree for their whole sets to be compared.
+
+    Of pairs that share just ``percent`` of their union, this passes over a tenth of what the forest misses, at most.
+    """
+    share, hashes = percent / 100, TREES * DEPTH
+    allowed = (1 - share**DEPTH) ** TREES / 10
+    missed = 0.0
+    for agreeing in range(hashes):
+        missed += math.comb(hashes, agreeing) * share**agreeing * (1 - share) ** (hashes - agreeing)
+        if missed > allowed:
+            return agreeing
+    return hashes
+
+
 class SignatureRows:
     """Signatures that can be compared with one of them at a time."""
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, hashes: np.ndarray, least: int):
         self.hashes = self.left = hashes
+        self.least = least
 
     def similar(self, row: int) -> np.ndarray:
-        return (self.left == self.hashes[row]).mean(axis=1) >= LEAST_AGREEMENT
+        return (self.left == self.hashes[row]).sum(axis=1) >= self.least
 
     def narrow(self, keep: np.ndarray) -> None:
         self.left = self.left[keep]
@@ -188,29 +202,34 @@ def _linked(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch({"a": pa.array(ids[ends[:, 0]], pa.int64()), "b": pa.array(ids[ends[:, 1]], pa.int64())})
 
 
-def region_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def region_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links between the classes of each region whose signatures agree."""
-    ids, links = [], []
-    for group in whole_groups(batches):
-        own = np.asarray(group.column("id"))
-        hashes = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint16).reshape(len(own), -1)
-        order = np.arange(len(own))
-        if len(own) > 2:
-            tree = group.column("tree")[0].as_py()
-            order = np.lexsort(np.roll(hashes, -tree * DEPTH, axis=1)[:, ::-1].T)
-        near = (hashes[order[1:]] == hashes[order[:-1]]).mean(axis=1) >= LEAST_AGREEMENT
-        runs = np.empty(len(own), dtype=np.int64)
-        runs[order] = np.concatenate(([0], np.cumsum(~near)))
-        base = sum(map(len, ids))
-        links += [(base + a, base + b) for a, b in zip(order[:-1][near], order[1:][near], strict=True)]
-        if not near.all():
-            links += [(base + a, base + b) for a, b in spanning_links(SignatureRows(hashes), runs)]
-        ids.append(own)
-        if base > 20_000:
+    least = least_agreement(percent)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, links = [], []
+        for group in whole_groups(batches):
+            own = np.asarray(group.column("id"))
+            hashes = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint16).reshape(len(own), -1)
+            order = np.arange(len(own))
+            if len(own) > 2:
+                tree = group.column("tree")[0].as_py()
+                order = np.lexsort(np.roll(hashes, -tree * DEPTH, axis=1)[:, ::-1].T)
+            near = (hashes[order[1:]] == hashes[order[:-1]]).sum(axis=1) >= least
+            runs = np.empty(len(own), dtype=np.int64)
+            runs[order] = np.concatenate(([0], np.cumsum(~near)))
+            base = sum(map(len, ids))
+            links += [(base + a, base + b) for a, b in zip(order[:-1][near], order[1:][near], strict=True)]
+            if not near.all():
+                links += [(base + a, base + b) for a, b in spanning_links(SignatureRows(hashes, least), runs)]
+            ids.append(own)
+            if base > 20_000:
+                yield _linked(np.concatenate(ids), links)
+                ids, links = [], []
+        if ids:
             yield _linked(np.concatenate(ids), links)
-            ids, links = [], []
-    if ids:
-        yield _linked(np.concatenate(ids), links)
+
+    return link
 
 
 def confirmed_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -276,7 +295,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
         regions.select("group", "tree", "id", "signature")
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(region_links, "a long, b long")
+        .mapInArrow(region_links(percent), "a long, b long")
     )
     clusters = connected_components(spark, loose)
     sized = clusters.join(named.select("id", "n_shingles"), "id")
