@@ -84,7 +84,7 @@ def test_pairs_at_the_threshold_with_unlike_signatures_are_linked(spark):
     for i in range(6000):
         words = [f"{i}w{k}" for k in range(54)]
         pairs += [" ".join(words), " ".join(words[:44])]
-    batch = pa.record_batch({"doc_id": pa.array(range(len(pairs))), "text": pairs})
+    batch = pa.record_batch({"doc_id": range(len(pairs)), "name": range(len(pairs)), "text": pairs})
     signed = pa.Table.from_batches(near_dedup.signatures(iter([batch])))
     hashes = np.frombuffer(b"".join(signed["signature"].to_pylist()), np.uint16).reshape(len(pairs) // 2, 2, -1)
     same = hashes[:, 0] == hashes[:, 1]
@@ -93,3 +93,10 @@ def test_pairs_at_the_threshold_with_unlike_signatures_are_linked(spark):
     assert len(unlike)
     docs = spark.createDataFrame([(int(d), pairs[d]) for i in unlike for d in (2 * i, 2 * i + 1)], "doc_id long, text string")
     assert {r.doc_id for r in near_dedup.near_copies(spark, docs, 80).where("kept").collect()} == {2 * i for i in unlike}
+
+
+def test_rows_that_share_an_id_but_not_the_text_are_judged_apart(spark):
+    one, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, one, "name 1"), (2, one + " more", "name 2"), (2, other, "name 3"), (4, other + " more", "name 4"), (None, one, "name 5")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, name string")
+    assert sorted(r.name for r in near_dedup.without_near_copies(spark, docs).collect()) == ["name 1", "name 3"]

@@ -94,6 +94,7 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 {
                     "doc_id": chunk.column("doc_id"),
+                    "name": chunk.column("name"),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_a": pa.array(names[:, 0].view(np.int64)),
                     "set_b": pa.array(names[:, 1].view(np.int64)),
@@ -262,35 +263,34 @@ def in_blocks(rows: DataFrame, key: str, weight: Column) -> DataFrame:
     return rows.join(sizes, key).withColumn("group", F.explode(pairs)).drop("blocks")
 
 
-def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One row per document: its number of shingles, its component and whether it stays.
+def _name(docs: DataFrame) -> Column:
+    """A hash of id and text, which tells rows apart that share an id only."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
 
-    Two documents are linked if their sets of five-word shingles share ``percent`` of their union or more; a component
-    is named for its smallest ``doc_id``, which stays. ``docs`` needs ``doc_id`` (integer) and ``text``. Documents
-    without words, null texts included, are linked with nothing. Rows that repeat an id and its text are one document.
-    A null id is grouped with documents of the same set only. ``percent`` should be 80 or more: the forest is laid
-    out for that.
-    """
-    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+def _judged(spark: SparkSession, docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``near_copies`` with their ``name``."""
+    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _name(docs).alias("name"))
     signed = staged(
         spark,
         read.mapInArrow(
             signatures,
-            "doc_id long, n_shingles long, set_a long, set_b long, signature binary, regions array<long>",
+            "doc_id long, name long, n_shingles long, set_a long, set_b long, signature binary, regions array<long>",
         ),
         "signatures",
     )
     names = ["n_shingles", "set_a", "set_b"]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "name")).alias("first")
     classes = staged(
         spark,
         signed.where("n_shingles > 0")
         .groupBy(*names)
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("regions").alias("regions")),
+        .agg(first, F.first("signature").alias("signature"), F.first("regions").alias("regions"))
+        .withColumn("id", F.col("first.name")),
         "classes",
     )
-    named = classes.where("id is not null")
-    trees = named.select("id", F.posexplode("regions").alias("tree", "region"))
-    regions = in_blocks(trees, "region", F.lit(0)).join(named.select("id", "signature"), "id")
+    trees = classes.select("id", F.posexplode("regions").alias("tree", "region"))
+    regions = in_blocks(trees, "region", F.lit(0)).join(classes.select("id", "signature"), "id")
     loose = (
         regions.select("group", "tree", "id", "signature")
         .repartition("group")
@@ -298,24 +298,38 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
         .mapInArrow(region_links(percent), "a long, b long")
     )
     clusters = connected_components(spark, loose)
-    sized = clusters.join(named.select("id", "n_shingles"), "id")
+    sized = clusters.join(classes.select("id", "n_shingles"), "id")
     texts = in_blocks(sized, "component", F.col("n_shingles")).select("group", "id")
     close = (
-        texts.join(read.withColumnRenamed("doc_id", "id"), "id")
+        texts.join(read.select(F.col("name").alias("id"), "text"), "id")
         .repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(confirmed_links(percent), "a long, b long")
     )
     components = connected_components(spark, close)
-    joined = classes.join(components, "id", "left").select(
-        *names, F.coalesce("component", "id").alias("component_id")
-    )
-    settled = signed.where("n_shingles > 0").join(joined, names).select("doc_id", "n_shingles", "component_id")
-    empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return settled.unionByName(empty).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    linked = components.join(classes.select("id", "first"), "id")
+    stays = components.join(linked.groupBy("component").agg(F.min("first").alias("stays")), "component").select("id", "stays")
+    joined = classes.join(stays, "id", "left").select(*names, F.coalesce("stays", "first").alias("stays"))
+    settled = signed.where("n_shingles > 0").join(joined, names)
+    empty = signed.where("n_shingles = 0")
+    return settled.select(
+        "doc_id", "n_shingles", F.col("stays.doc_id").alias("component_id"), (F.col("name") == F.col("stays.name")).alias("kept"), "name"
+    ).unionByName(empty.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"), "name"))
+
+
+def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One row per document: its number of shingles, its component and whether it stays.
+
+    Two documents are linked if their sets of five-word shingles share ``percent`` of their union or more; a component
+    is named for its smallest ``doc_id``, which stays. ``docs`` needs ``doc_id`` (integer) and ``text``. Documents
+    without words, null texts included, are linked with nothing. Rows that repeat an id and its text are one document.
+    Rows that share an id but not the text are judged apart. A null id gives way to any other id. ``percent`` should be
+    80 or more: the forest is laid out for that.
+    """
+    return _judged(spark, docs, percent).drop("name")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents that stay: one of each component, with all their columns."""
-    dropped = near_copies(spark, docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = _judged(spark, docs, percent).where("not kept").select("name").distinct()
+    return docs.join(dropped, _name(docs) == dropped["name"], "left_anti")
