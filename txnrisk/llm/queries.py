@@ -18,6 +18,7 @@ from txnrisk.llm import (
     secrets,
     token_counts,
     url_filter,
+    vector_dedup,
 )
 
 
@@ -111,3 +112,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its tokens before and after e-mail addresses are masked."""
     return token_counts.recounted(spark, table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near duplicates of the same label and the group they form."""
+    return vector_dedup.linked_vectors(spark, table(spark, data_dir, "embeddings"), 0.98)
