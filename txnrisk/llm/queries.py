@@ -14,6 +14,7 @@ from txnrisk.llm import (
     pieces,
     quality_model,
     quality_rules,
+    ranked_search,
     repeats,
     secrets,
     token_counts,
@@ -117,3 +118,8 @@ def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its number of near duplicates of the same label and the group they form."""
     return vector_dedup.linked_vectors(spark, table(spark, data_dir, "embeddings"), 0.98)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by shared terms."""
+    return ranked_search.ranked(spark, table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 10)
