@@ -12,6 +12,7 @@ from txnrisk.sources import feed, tables
 CASES = {
     "compromise_points": sql.COMPROMISE_POINTS,
     "merchant_history_features": sql.MERCHANT_HISTORY_FEATURES,
+    "card_profile_before_payment": sql.CARD_PROFILE_BEFORE_PAYMENT,
     "score_drift": sql.SCORE_DRIFT,
     "chart_data": sql.CHART_DATA,
 }

@@ -28,13 +28,25 @@ SELECT transaction_id, merchant_id, transaction_ts,
        CASE WHEN transaction_ts IS NOT NULL THEN avg(is_fraud) FILTER (WHERE is_fraud IN (0, 1)) OVER w END
        AS merchant_fraud_rate,
        CASE WHEN transaction_ts IS NOT NULL
-            THEN CAST(sum(CAST(amount AS DECIMAL(18,6))) OVER w AS DOUBLE) / nullif(count(amount) OVER w, 0)
-       END AS merchant_avg_amount
+            THEN CAST(sum(CAST(amount AS DECIMAL(38,6))) OVER w AS DOUBLE) / nullif(count(amount) OVER w, 0) END AS merchant_avg_amount
 FROM card_txns
 WINDOW w AS (PARTITION BY merchant_id, transaction_ts IS NULL ORDER BY transaction_ts
              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 """
 
+CARD_PROFILE_BEFORE_PAYMENT = """
+SELECT transaction_id, card_id, transaction_ts, nullif(n, 0) AS txns, fraud_txns, avg_amount, max_txn_24h,
+       CASE WHEN n = 0 OR n IS NULL THEN NULL WHEN fraud_txns >= 2 THEN 'HIGH' WHEN fraud_txns = 1 THEN 'MEDIUM' ELSE 'LOW' END
+       AS risk_flag
+FROM (SELECT transaction_id, card_id, transaction_ts, CASE WHEN timed THEN count(*) OVER w END AS n,
+             CASE WHEN timed THEN CAST(sum(is_fraud) OVER w AS BIGINT) END AS fraud_txns,
+             CASE WHEN timed THEN CAST(sum(CAST(amount AS DECIMAL(38,6))) OVER w AS DOUBLE) / nullif(count(amount) OVER w, 0) END AS avg_amount,
+             CASE WHEN timed THEN max(txn_count_24h) OVER w END AS max_txn_24h
+      FROM (SELECT *, transaction_ts IS NOT NULL AS timed FROM card_txns)
+      WINDOW w AS (PARTITION BY card_id, timed ORDER BY transaction_ts
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+"""
+
 SCORE_DRIFT = """
 WITH s AS (
   SELECT 'train' AS side, model, transaction_id, max(score) AS score FROM train_scores

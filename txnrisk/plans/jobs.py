@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
 from txnrisk.operators import (
-    approx, charts, drift, evaluation, features, history, insights, merge, models, profiles, quality, ranking, screening,
+    approx, backtest, before, charts, drift, evaluation, features, history, insights, merge, models, profiles, quality, ranking, screening,
     summaries,
 )
 from txnrisk.plans import pipeline, reports
@@ -476,6 +476,11 @@ def logistic_coefficients(spark: SparkSession, base: str) -> DataFrame:
     return models.logistic_coefficients(fitted_model(spark, base, "logistic"), spark)
 
 
+def rolling_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The three classifiers, fitted anew before each quarter and tested on it."""
+    return backtest.rolling_backtest(spark, _tx(spark, base))
+
+
 # ---------------------------------------------------------------- whole jobs
 
 def sql_report_run(spark: SparkSession, base: str) -> DataFrame:
@@ -535,6 +540,11 @@ def merchant_history_features(spark: SparkSession, base: str) -> DataFrame:
     return screening.merchant_history_features(_tx(spark, base))
 
 
+def card_profile_before_payment(spark: SparkSession, base: str) -> DataFrame:
+    """Each transaction with its card's risk profile as it stood just before."""
+    return before.card_profile_before(_tx(spark, base))
+
+
 def score_drift(spark: SparkSession, base: str) -> DataFrame:
     """Training and test scores of each logged model by score band, with each band's drift."""
     return drift.score_drift(tables.read_table(spark, base, "train_scores"), tables.txn_scores(spark, base), _tx(spark, base))

@@ -9,7 +9,7 @@ own ``batch_id=<n>`` folder. With the query's checkpoint this makes every
 sink exactly-once: after a stop and restart, Spark replays the last
 uncommitted batch with the same files and the same id; a folder that was
 already committed is kept as it is, and an interrupted attempt left only
-uncommitted temporary files, which readers ignore. Committed folders are
+an unfinished folder, which readers ignore. Committed folders are
 never rewritten, so streams reading a sink downstream never see a row twice.
 
 The ingest store keeps the first version of each transaction by arrival
@@ -21,6 +21,8 @@ stream of changes (+1 stored, -1 displaced), so they follow the store exactly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,9 +65,12 @@ def numbered_lines(batch: DataFrame) -> DataFrame:
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     target = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if zones.exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if zones.exists(df.sparkSession, target):
         return
-    df.write.mode("overwrite").parquet(target)
+    # Readers skip names that start with an underscore, so they see all files of a batch or none.
+    unfinished = f"{path.rstrip('/')}/_unfinished-{uuid.uuid4().hex}"
+    df.write.parquet(unfinished)
+    zones.move(df.sparkSession, unfinished, target)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
