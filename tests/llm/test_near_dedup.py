@@ -100,3 +100,12 @@ def test_rows_that_share_an_id_but_not_the_text_are_judged_apart(spark):
     rows = [(1, one, "name 1"), (2, one + " more", "name 2"), (2, other, "name 3"), (4, other + " more", "name 4"), (None, one, "name 5")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, name string")
     assert sorted(r.name for r in near_dedup.without_near_copies(spark, docs).collect()) == ["name 1", "name 3"]
+
+
+def test_repeated_rows_add_no_texts_to_a_group(spark):
+    """Copies of a row made up for the test share one place in the comparison of whole texts."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(3, text)] * 500 + [(2, text + " more"), (9, None)], "doc_id long, text string")
+    found = near_dedup.near_copies(spark, docs).collect()
+    assert len(found) == 502 and {(r.doc_id, r.component_id, r.kept) for r in found} == {(3, 2, False), (2, 2, True), (9, 9, True)}
+    assert near_dedup.without_near_copies(spark, docs).count() == 2

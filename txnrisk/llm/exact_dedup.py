@@ -60,18 +60,15 @@ def copy_groups(spark: SparkSession, docs: DataFrame, heavy_share: float = HEAVY
 def without_copies(spark: SparkSession, docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """One document of each group of equal texts, with all its columns: the one with the smallest id.
 
-    Of rows that repeat both id and text, any one stays. Rows that share an id but not the text are judged apart.
+    Of rows that repeat both id and text, any one stays. Rows that share an id but not the text are judged apart. A null
+    id gives way to any other id. Null and empty texts are one group. An empty table gives no rows.
     """
-    groups = copy_groups(spark, docs, heavy_share).groupBy("doc_id", "text_sha256")
-    unlike = staged(
-        spark,
-        groups.agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
-        .where("n > 1 or not kept")
-        .select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"), "kept"),
-        "copies",
-    )
+    digests = staged(spark, docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256")), "text-digests")
+    heavy = staged(spark, heavy_groups(digests, heavy_share), "heavy-digests").select("text_sha256", F.struct("keep_id").alias("heavy"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest(F.col("text")).alias("text_sha256"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("digest"))
-    single = rows.join(unlike, same, "left_anti").select("row.*")
-    repeated = rows.join(unlike.where("kept"), same).groupBy("doc_id", "text_sha256").agg(F.first("row").alias("row"))
-    return single.union(repeated.select("row.*"))
+    # A frequent text's copies go where they lie; every other document is shuffled once.
+    left = rows.join(F.broadcast(heavy), "text_sha256", "left").where(
+        F.col("heavy").isNull() | F.col("doc_id").eqNullSafe(F.col("heavy.keep_id"))
+    )
+    first = Window.partitionBy("text_sha256").orderBy(F.col("doc_id").asc_nulls_last())
+    return left.withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.graph import connected_components
-from txnrisk.llm.staging import staged
+from txnrisk.llm.staging import dealt, staged
 from txnrisk.llm.words import Words, mixed, text_chunks
 
 SHINGLE_WORDS = 5
@@ -268,9 +268,8 @@ def _name(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
 
 
-def _judged(spark: SparkSession, docs: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``near_copies`` with their ``name``."""
-    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _name(docs).alias("name"))
+def _judged(spark: SparkSession, read: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``near_copies`` with their ``name``, from ``doc_id``, ``text`` and ``name``."""
     signed = staged(
         spark,
         read.mapInArrow(
@@ -299,9 +298,11 @@ def _judged(spark: SparkSession, docs: DataFrame, percent: int) -> DataFrame:
     )
     clusters = connected_components(spark, loose)
     sized = clusters.join(classes.select("id", "n_shingles"), "id")
-    texts = in_blocks(sized, "component", F.col("n_shingles")).select("group", "id")
+    groups = in_blocks(sized, "component", F.col("n_shingles")).groupBy("id").agg(F.collect_list("group").alias("groups"))
+    # Rows that repeat an id and its text share a name, and one of them stands for all.
+    texts = read.select(F.col("name").alias("id"), "text").join(groups.hint("shuffle_hash"), "id").dropDuplicates(["id"])
     close = (
-        texts.join(read.select(F.col("name").alias("id"), "text"), "id")
+        texts.select("id", "text", F.explode("groups").alias("group"))
         .repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(confirmed_links(percent), "a long, b long")
@@ -326,10 +327,16 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
     Rows that share an id but not the text are judged apart. A null id gives way to any other id. ``percent`` should be
     80 or more: the forest is laid out for that.
     """
-    return _judged(spark, docs, percent).drop("name")
+    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _name(docs).alias("name"))
+    return _judged(spark, read, percent).drop("name")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents that stay: one of each component, with all their columns."""
-    dropped = _judged(spark, docs, percent).where("not kept").select("name").distinct()
-    return docs.join(dropped, _name(docs) == dropped["name"], "left_anti")
+    """The documents that stay: one of each component, with all their columns.
+
+    Documents are dealt out by name once; all later joins move names, and the texts of possible copies, only.
+    """
+    rows = dealt(spark, docs.select(_name(docs).alias("name"), F.struct("*").alias("row")), "name", "documents")
+    read = rows.select(F.col("row.doc_id").cast("long").alias("doc_id"), "row.text", "name")
+    dropped = staged(spark, _judged(spark, read, percent).where("not kept").select("name").distinct(), "near-copies")
+    return rows.join(dropped.hint("shuffle_hash"), "name", "left_anti").select("row.*")
