@@ -74,3 +74,30 @@ def test_suffix_statistics_count_urls_outside_the_fitted_sample(spark):
     assert blocked == {f"h{i:03}.example.org" for i in range(0, 400, 4)}
     rare = spark.createDataFrame([(u, float(i == 7)) for i, (u, _) in enumerate(urls)], "url string, label double")
     assert url_filter.verdicts(judged.selectExpr("page_id", "host as url"), url_filter.fitted(spark, rare, 20)).count() == 1200
+
+
+def test_urls_of_unseen_hosts_are_judged_by_their_own_features(spark):
+    """Hosts made up for the test, each seen once; many parameters tell most unwanted URLs."""
+    rng = random.Random(7)
+
+    def url(i, unwanted):
+        host = rng.choice([f"city-library{i}", f"open{i}-data", f"news{i}", f"shop{i}"])
+        many = unwanted if rng.random() < 0.85 else not unwanted
+        return f"http://{host}.site{i}.org/a/{i}" + ("?a=1&b=2&c=3&d=4" if many else "")
+
+    labelled = spark.createDataFrame([(url(i, i % 2 == 1), float(i % 2)) for i in range(4000)], "url string, label double")
+    new = [(i, url(i, i % 2 == 1)) for i in range(10_000, 11_000)]
+    found = url_filter.verdicts(spark.createDataFrame(new, "page_id long, url string"), url_filter.fitted(spark, labelled))
+    right = sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in found.collect())
+    assert right >= 800
+
+
+def test_good_hosts_with_hyphens_are_allowed_and_known_bad_hosts_blocked(spark):
+    """Like pages whose unwanted hosts all have hyphens, which says nothing about other hosts; made up for the test."""
+    hosts = [f"news{i}.site.org" for i in range(40)] + ["free-bets.site.org", "cheap-pills.site.org", "spam-farm.site.org"]
+    urls = [(f"http://{h}/{k % 7}/{k}",) for h in hosts for k in range(50)]
+    model = url_filter.fitted(spark, url_filter.labelled_by_words(spark.createDataFrame(urls, "url string")))
+    new = ["http://city-library.org/3/17", "http://open-data.gov/1/2", "http://free-bets.site.org/new/1", "http://m.spam-farm.site.org/2/9"]
+    pages = spark.createDataFrame(list(enumerate(new)), "page_id long, url string")
+    verdicts = [r.verdict for r in url_filter.verdicts(pages, model).orderBy("page_id").collect()]
+    assert verdicts == ["allow", "allow", "block", "block"]

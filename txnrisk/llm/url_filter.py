@@ -67,7 +67,6 @@ def lexical(urls: DataFrame) -> DataFrame:
             "f_host_length": size.cast("double"),
             "f_depth": F.size(F.filter(F.split("path", "/"), lambda part: part != "")).cast("double"),
             "f_digits": F.coalesce(F.try_divide(F.regexp_count(url, F.lit("[0-9]")), F.length(url)), F.lit(0.0)),
-            "f_hyphens": F.regexp_count("host", F.lit("-")).cast("double"),
             "f_entropy": entropy,
             "f_parameters": F.regexp_count(url, F.lit(r"[?&][^=&#]+=")).cast("double"),
             "suffix": F.substring_index("host", ".", -3),
@@ -75,7 +74,7 @@ def lexical(urls: DataFrame) -> DataFrame:
     )
 
 
-FEATURES = ["f_length", "f_host_length", "f_depth", "f_digits", "f_hyphens", "f_entropy", "f_parameters", "f_suffix"]
+FEATURES = ["f_length", "f_host_length", "f_depth", "f_digits", "f_entropy", "f_parameters", "f_suffix"]
 
 
 class UrlModel:
@@ -88,13 +87,13 @@ class UrlModel:
         """``urls`` with the probability that each is unwanted, as ``unwanted``."""
         if self.trees is None:
             return urls.withColumn("unwanted", F.lit(self.usual))
-        rows = self.trees.transform(_assembled(lexical(urls), self.suffixes, self.usual))
+        known = lexical(urls).join(self.suffixes, "suffix", "left")
+        rows = self.trees.transform(_assembled(known.withColumn("f_suffix", F.coalesce("share", F.lit(self.usual)))))
         return rows.select(*urls.columns, vector_to_array("probability")[1].alias("unwanted"))
 
 
-def _assembled(rows: DataFrame, suffixes: DataFrame, usual: float) -> DataFrame:
-    known = rows.join(suffixes, "suffix", "left").withColumn("f_suffix", F.coalesce("share", F.lit(usual)))
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
+def _assembled(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
 
 def labelled_by_words(urls: DataFrame, words: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
@@ -108,7 +107,8 @@ def labelled_by_words(urls: DataFrame, words: tuple[str, ...] = UNWANTED_WORDS)
 def fitted(spark: SparkSession, labelled: DataFrame, fit_rows: int = FIT_ROWS) -> UrlModel:
     """Trees fitted on labelled URLs (``url``, ``label`` 0 or 1). With one label only, all URLs get its share.
 
-    The trees are fitted on ``fit_rows`` URLs at most. The statistics of host suffixes count all labelled URLs.
+    The trees are fitted on ``fit_rows`` URLs at most. The statistics of host suffixes count all labelled URLs, but each
+    URL that the trees are fitted on sees those of the others only, as its own label would give it away.
     """
 
     def with_features(urls: DataFrame) -> DataFrame:
@@ -119,14 +119,18 @@ def fitted(spark: SparkSession, labelled: DataFrame, fit_rows: int = FIT_ROWS) -
         with_features(labelled).groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("bad")),
         "url-suffixes",
     )
-    usual = counts.agg(F.try_divide(F.sum("bad"), F.sum("n"))).first()[0] or 0.0
+    total, bad = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.sum("bad")).first()
+    usual = bad / total if total else 0.0
     suffixes = counts.select("suffix", ((F.col("bad") + usual) / (F.col("n") + 1)).alias("share"))
     if usual in (0.0, 1.0):
         return UrlModel(None, suffixes, usual)
-    taken = labelled.orderBy(F.xxhash64("url"), "url", "label").limit(fit_rows)
-    sample = staged(spark, with_features(taken), "labelled-urls")
+    # About twice as many URLs as needed are sorted, whatever the size of the table.
+    share = F.pmod(F.xxhash64("url"), F.lit(1 << 40)) < min(1.0, 2 * fit_rows / total) * (1 << 40)
+    taken = labelled.where(share).orderBy(F.xxhash64("url"), "url", "label").limit(fit_rows)
+    others = (F.col("bad") - F.col("label") + usual) / F.col("n")
+    sample = staged(spark, with_features(taken).join(counts, "suffix").withColumn("f_suffix", others), "labelled-urls")
     trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, seed=1)
-    return UrlModel(trees.fit(_assembled(sample, suffixes, usual)), suffixes, usual)
+    return UrlModel(trees.fit(_assembled(sample)), suffixes, usual)
 
 
 def verdicts(pages: DataFrame, model: UrlModel, rules: dict[str, str] = RULES) -> DataFrame:
