@@ -13,6 +13,7 @@ CASES = {
     "compromise_points": sql.COMPROMISE_POINTS,
     "merchant_history_features": sql.MERCHANT_HISTORY_FEATURES,
     "card_profile_before_payment": sql.CARD_PROFILE_BEFORE_PAYMENT,
+    "double_charges": sql.DOUBLE_CHARGES,
     "score_drift": sql.SCORE_DRIFT,
     "chart_data": sql.CHART_DATA,
 }

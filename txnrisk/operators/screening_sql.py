@@ -1,6 +1,7 @@
 """Expected results of the screening, drift and chart queries, as DuckDB SQL over the stored tables."""
 
 from txnrisk.operators.evaluation_sql import QUEUE_METRICS
+from txnrisk.operators.history_sql import VALIDATE_AND_QUARANTINE
 from txnrisk.operators.summaries_sql import (
     FRAUD_BY_CATEGORY,
     FRAUD_BY_CHANNEL_PRESENCE,
@@ -34,6 +35,18 @@ WINDOW w AS (PARTITION BY merchant_id, transaction_ts IS NULL ORDER BY transacti
              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 """
 
+DOUBLE_CHARGES = f"""
+WITH p AS (SELECT *, CAST(floor(amount * 100 + 0.5) AS BIGINT) AS c FROM ({VALIDATE_AND_QUARANTINE})),
+pairs AS (SELECT b.transaction_id, arg_max(a, (a.transaction_ts, encode(a.transaction_id))) AS f, any_value(b) AS b
+  FROM p a JOIN p b ON a.card_id = b.card_id AND a.merchant_id = b.merchant_id
+    AND (a.transaction_ts, encode(a.transaction_id)) < (b.transaction_ts, encode(b.transaction_id))
+    AND b.transaction_ts < a.transaction_ts + INTERVAL 24 HOUR AND 10 * abs(b.c - a.c) <= a.c
+  GROUP BY 1)
+SELECT transaction_id, f.transaction_id AS first_transaction_id, b.card_id AS card_id, b.merchant_id AS merchant_id,
+       b.transaction_ts AS transaction_ts, b.amount AS amount, f.amount AS first_amount,
+       (epoch_us(b.transaction_ts) - epoch_us(f.transaction_ts)) / 60e6 AS minutes_apart FROM pairs
+"""
+
 CARD_PROFILE_BEFORE_PAYMENT = """
 SELECT transaction_id, card_id, transaction_ts, nullif(n, 0) AS txns, fraud_txns, avg_amount, max_txn_24h,
        CASE WHEN n = 0 OR n IS NULL THEN NULL WHEN fraud_txns >= 2 THEN 'HIGH' WHEN fraud_txns = 1 THEN 'MEDIUM' ELSE 'LOW' END

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
 from txnrisk.operators import (
-    approx, backtest, before, charts, drift, evaluation, features, history, insights, merge, models, profiles, quality, ranking, screening,
-    summaries,
+    approx, backtest, before, calibration, charts, drift, evaluation, features, history, insights, merge, models, profiles, quality, ranking, repeats,
+    screening, summaries,
 )
 from txnrisk.plans import pipeline, reports
 from txnrisk.schema import TRANSACTION_COLUMNS
@@ -545,6 +545,16 @@ def card_profile_before_payment(spark: SparkSession, base: str) -> DataFrame:
     return before.card_profile_before(_tx(spark, base))
 
 
+def double_charges(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted payments that nearly repeat an earlier one of the same card at the same merchant within a day."""
+    return repeats.double_charges(quality.validate(_tx(spark, base))[0])
+
+
+def calibrated_scores(spark: SparkSession, base: str) -> DataFrame:
+    """December's logged scores as fraud probabilities, learned on October and November."""
+    return calibration.calibrated_scores(_scores(spark, base), _tx(spark, base))
+
+
 def score_drift(spark: SparkSession, base: str) -> DataFrame:
     """Training and test scores of each logged model by score band, with each band's drift."""
     return drift.score_drift(tables.read_table(spark, base, "train_scores"), tables.txn_scores(spark, base), _tx(spark, base))
