@@ -95,6 +95,26 @@ def score_curve(evalset: DataFrame, group: str = "model", scale: int = 1000) ->
     )
 
 
+def _roc_term() -> Column:
+    """Twice the pairs of a fraud at this score and a genuine row below it, ties half."""
+    neg = F.col("n") - F.col("pos")
+    above_neg = F.col("above_n") - F.col("above_pos")
+    negatives = F.col("total_n") - F.col("total_pos")
+    below_neg = negatives - above_neg - neg
+    return F.col("pos").cast(_WIDE) * (below_neg * 2 + neg).cast(_WIDE)
+
+
+def _roc_whole(frauds: str, rows: str) -> Column:
+    """Twice the pairs of a fraud and a genuine row."""
+    return F.col(frauds).cast(_WIDE) * (F.col(rows) - F.col(frauds)).cast(_WIDE) * 2
+
+
+def roc_areas(curve: DataFrame, group: str = "model") -> DataFrame:
+    """``area`` under the ROC curve per group, exact and unrounded; NULL when a class is absent."""
+    agg = curve.groupBy(group).agg(F.sum(_roc_term()).alias("_roc"), F.first("total_n").alias("_n"), F.first("total_pos").alias("_pos"))
+    return agg.select(group, F.try_divide(F.col("_roc").cast("double"), _roc_whole("_pos", "_n").cast("double")).alias("area"))
+
+
 def curve_areas(curve: DataFrame, group: str = "model") -> DataFrame:
     """Exact ROC and precision-recall areas per group, 4 dp; NULL when a class is absent.
 
@@ -102,11 +122,6 @@ def curve_areas(curve: DataFrame, group: str = "model") -> DataFrame:
     PR: trapezoids through one point per distinct score, highest first,
     starting at (recall 0, precision of the first point).
     """
-    neg = F.col("n") - F.col("pos")
-    above_neg = F.col("above_n") - F.col("above_pos")
-    negatives = F.col("total_n") - F.col("total_pos")
-    below_neg = negatives - above_neg - neg
-    roc_term = F.col("pos").cast(_WIDE) * (below_neg * 2 + neg).cast(_WIDE)
     tp = F.col("above_pos") + F.col("pos")
     seen = F.col("above_n") + F.col("n")
     precision = tp.cast("double") / seen
@@ -116,11 +131,11 @@ def curve_areas(curve: DataFrame, group: str = "model") -> DataFrame:
     agg = curve.groupBy(group).agg(
         F.first("total_n").alias("rows"),
         F.first("total_pos").alias("frauds"),
-        F.sum(roc_term).alias("_roc"),
+        F.sum(_roc_term()).alias("_roc"),
         F.sum(pr_term).alias("_pr"),
     )
     has_both = (F.col("frauds") > 0) & (F.col("rows") > F.col("frauds"))
-    roc_den = F.col("frauds").cast(_WIDE) * (F.col("rows") - F.col("frauds")).cast(_WIDE) * 2
+    roc_den = _roc_whole("frauds", "rows")
     return agg.select(
         group, F.col("rows").cast("long").alias("rows"), F.col("frauds").cast("long").alias("frauds"),
         F.when(has_both, round_ratio(F.col("_roc"), roc_den, 4)).alias("auc_roc"),

@@ -152,3 +152,17 @@ SELECT card_id, channel, card_present, txns, {exact_ratio("txns", "sum(txns) OVE
        AS share_pct
 FROM (SELECT card_id, channel, card_present, count(*) AS txns FROM card_txns GROUP BY ALL)
 """
+
+_STATES = ", ".join(
+    f"(SELECT arg_max(value, (put_ts, put_id)) FROM profile_cells c WHERE c.row_key = k.row_key AND c.put_ts <= k.put_ts AND qualifier = '{q}') AS {c}"
+    for q, c in _QUALIFIERS)
+_STATE = "(" + ", ".join(c for _, c in _QUALIFIERS) + ")"
+
+PROFILE_HISTORY = f"""
+WITH states AS (SELECT row_key, put_ts, {_STATES} FROM (SELECT DISTINCT row_key, put_ts FROM profile_cells) k),
+changes AS (SELECT * FROM states
+  WINDOW w AS (PARTITION BY row_key ORDER BY put_ts)
+  QUALIFY row_number() OVER w = 1 OR lag(row{_STATE}) OVER w IS DISTINCT FROM row{_STATE})
+SELECT row_key, put_ts AS valid_from, lead(put_ts) OVER (PARTITION BY row_key ORDER BY put_ts) AS valid_to,
+       {_STATE[1:-1]} FROM changes
+"""

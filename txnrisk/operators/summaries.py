@@ -23,7 +23,7 @@ from txnrisk.functions.measures import cents, fraud_amount, fraud_cents, round_r
 from txnrisk.sources.broadcast import bounded_broadcast
 
 
-def _measures(label: str = "is_fraud", amount: str = "amount") -> list[Column]:
+def fraud_measures(label: str = "is_fraud", amount: str = "amount") -> list[Column]:
     return [
         F.count(F.lit(1)).alias("txns"),
         F.sum(label).cast("long").alias("fraud_txns"),
@@ -45,7 +45,7 @@ def fraud_summary(
     none); ``fraud_pct`` is 100 * frauds / rows or / labelled rows, rounded half
     up to 3 dp; ``fraud_amount`` sums fraud-row amounts exactly, 0 when none.
     """
-    grouped = tx.groupBy(*by).agg(*_measures())
+    grouped = tx.groupBy(*by).agg(*fraud_measures())
     keys = [c for c in grouped.columns if c not in _MEASURE_COLUMNS]
     return finish_summary(grouped, keys, denominator, with_amount, order)
 
@@ -81,7 +81,7 @@ def segment_measures(tx: DataFrame, segments: dict[str, Column]) -> DataFrame:
     """
     names = list(segments)
     base = tx.select(*[e.alias(n) for n, e in segments.items()], "is_fraud", "amount")
-    return base.groupingSets([[n] for n in names], *names).agg(F.grouping_id().alias("gid"), *_measures())
+    return base.groupingSets([[n] for n in names], *names).agg(F.grouping_id().alias("gid"), *fraud_measures())
 
 
 def segment_summary(measures: DataFrame, segments: Sequence[str], name: str, denominator: str = "labelled",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
 from txnrisk.operators import (
-    approx, backtest, before, calibration, charts, drift, evaluation, features, history, insights, merge, models, profiles, quality, ranking, repeats,
-    screening, summaries,
+    approx, backtest, before, calibration, charts, daily_activity, drift, evaluation, features, history, insights, merge, models, monthly_measures,
+    permutation, profile_history, profiles, quality, ranking, repeats, screening, summaries,
 )
 from txnrisk.plans import pipeline, reports
 from txnrisk.schema import TRANSACTION_COLUMNS
@@ -270,6 +270,13 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_amount_quantiles(tables.card_txns(spark, base, ["merchant_category", "amount"]))
 
 
+def rolling_category_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Active cards and typical amounts per category over seven days, for every day, from stored daily sketches."""
+    tx = tables.card_txns(spark, base, ["merchant_category", "transaction_ts", "card_id", "amount"])
+    daily = files.write_parquet(daily_activity.daily_activity(tx), scratch_path(spark, "daily-activity"))
+    return daily_activity.rolling_activity(daily)
+
+
 # ---------------------------------------------------------------- landed feed
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -301,18 +308,34 @@ def ingest_raw(spark: SparkSession, base: str) -> DataFrame:
     return landed.select("file_name", "line_no", "line")
 
 
-def merge_feed_into_store(spark: SparkSession, base: str) -> DataFrame:
-    """The transactions table after upserting the feed, written as a new version."""
-    root = scratch_path(spark, "store")
+def _landed_feed(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """The feed's rows, parsed once under ``root``; malformed lines and lines without an id are quarantined there."""
     parsed = files.write_parquet(feed.parse_lines(_lines(spark, base)), f"{root}/feed", ["malformed"])
-    rows = feed.feed_rows(parsed)
     quarantine = parsed.filter(F.col("malformed") | F.col("transaction_id").isNull()).select(
         "file_name", "line_no", F.coalesce("reason", F.lit("missing_transaction_id")).alias("reason"), "line")
     quarantine.write.mode("overwrite").parquet(f"{root}/feed_quarantine")
-    merged = merge.merge_feed(_tx(spark, base), rows)
+    return feed.feed_rows(parsed)
+
+
+def merge_feed_into_store(spark: SparkSession, base: str) -> DataFrame:
+    """The transactions table after upserting the feed, written as a new version."""
+    root = scratch_path(spark, "store")
+    merged = merge.merge_feed(_tx(spark, base), _landed_feed(spark, base, root))
     return files.write_parquet(merged, f"{root}/transactions/version=1")
 
 
+def refresh_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """The fraud summaries after the feed merge, counting again only the months that the feed touched."""
+    root = scratch_path(spark, "summaries")
+    stored, regions = _tx(spark, base), tables.state_regions(spark, base)
+    measures = files.write_parquet(monthly_measures.monthly_measures(stored, regions), f"{root}/measures/version=0")
+    latest = files.write_parquet(merge.latest_feed_versions(_landed_feed(spark, base, root)), f"{root}/feed_latest")
+    months = [row["month"] for row in monthly_measures.touched_months(stored, latest).collect()]
+    measures = monthly_measures.refresh_measures(measures, merge.merge_latest(stored, latest), regions, months)
+    measures = files.write_parquet(measures, f"{root}/measures/version=1")
+    return files.write_parquet(monthly_measures.summaries_from(measures), f"{root}/summaries")
+
+
 def incremental_profile_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Profiles after the feed merge, recomputing only the cards the feed touched."""
     root = scratch_path(spark, "profiles")
@@ -368,6 +391,11 @@ def profile_count(spark: SparkSession, base: str, store: str | None = None) -> D
     return profiles.count_keys(_store(spark, base, store))
 
 
+def profile_changes(spark: SparkSession, base: str) -> DataFrame:
+    """History of every card profile: each state of the store with the time from and to which it held."""
+    return profile_history.profile_history(tables.profile_cells(spark, base))
+
+
 # ---------------------------------------------------------------- insights and reconciliation
 
 def reconcile_channel(spark: SparkSession, base: str) -> DataFrame:
@@ -481,6 +509,13 @@ def rolling_backtest(spark: SparkSession, base: str) -> DataFrame:
     return backtest.rolling_backtest(spark, _tx(spark, base))
 
 
+def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
+    """How much each model's ranking of the test rows suffers when one input column is shuffled."""
+    tx = _tx(spark, base)
+    fitted = models.train_models(tx, tuple(models.MODEL_PARAMS))
+    return permutation.permutation_importance(spark, fitted, tx, scratch_path(spark, "permutation"))
+
+
 # ---------------------------------------------------------------- whole jobs
 
 def sql_report_run(spark: SparkSession, base: str) -> DataFrame:

@@ -91,3 +91,20 @@ def _incremental() -> str:
 
 
 INCREMENTAL_PROFILE_REFRESH = _incremental()
+
+
+def _refreshed() -> str:
+    from txnrisk.operators import summaries_sql as sql
+    parts = {
+        "category_summary": (sql.CATEGORY_SUMMARY, "merchant_category"), "channel_summary": (sql.CHANNEL_SUMMARY, "channel"),
+        "hour_summary": (sql.HOUR_SUMMARY, "txn_hour"), "state_summary": (sql.STATE_SUMMARY, "customer_state"),
+        "amount_band_summary": (sql.AMOUNT_BAND_SUMMARY, "amount_band"), "month_summary": (sql.MONTH_SUMMARY, "txn_month"),
+        "age_summary": (sql.AGE_SUMMARY, "age_group"), "region_summary": (sql.REGION_SUMMARY, "region"),
+    }
+    return f"WITH {_LATEST} " + " UNION ALL ".join(
+        f"SELECT '{name}' AS summary, CAST({key} AS VARCHAR) AS group_value, txns, fraud_txns, fraud_pct, "
+        f"{'CAST(NULL AS DOUBLE)' if name in ('age_summary', 'region_summary') else 'fraud_amount'} AS fraud_amount "
+        f"FROM ({text.replace('FROM card_txns', 'FROM merged')})" for name, (text, key) in parts.items())
+
+
+REFRESH_SUMMARIES = _refreshed()
