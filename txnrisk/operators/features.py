@@ -7,6 +7,7 @@ aggregate's own, and every expression stays in generated code.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +56,10 @@ ENRICHED_COLUMNS = TRANSACTION_COLUMNS + [
 ]
 
 
-def enrich(tx: DataFrame) -> DataFrame:
-    """The 16 columns plus calendar fields, night/velocity/repeat flags, log amount and amount band."""
+def enrich(tx: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The 16 columns plus calendar fields, night/velocity/repeat flags, log amount, amount band and the ``extra`` columns of ``tx``."""
     cal = calendar_columns("transaction_ts")
-    out = tx.select(*TRANSACTION_COLUMNS, *[v.alias(k) for k, v in cal.items()])
+    out = tx.select(*TRANSACTION_COLUMNS, *extra, *[v.alias(k) for k, v in cal.items()])
     out = out.withColumns({
         "is_night": is_night("txn_hour"),
         "high_velocity": high_velocity("txn_count_24h"),
@@ -66,7 +67,7 @@ def enrich(tx: DataFrame) -> DataFrame:
         "log_amount": log_amount("amount"),
         "amount_band": amount_band("amount"),
     })
-    return out.select(*ENRICHED_COLUMNS)
+    return out.select(*ENRICHED_COLUMNS, *extra)
 
 
 def _flag(cond: Column) -> Column:

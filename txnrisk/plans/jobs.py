@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import scratch_path
 from txnrisk.operators import (
-    approx, backtest, before, calibration, charts, daily_activity, drift, evaluation, features, history, insights, merge, models, monthly_measures,
-    permutation, profile_history, profiles, quality, ranking, repeats, screening, summaries,
+    approx, arrival_queue, backtest, before, calibration, charts, daily_activity, drift, evaluation, features, history, insights, merge, models, monthly_measures,
+    permutation, profile_history, profiles, quality, ranking, repeats, richer_models, screening, summaries,
 )
 from txnrisk.plans import pipeline, reports
 from txnrisk.schema import TRANSACTION_COLUMNS
@@ -509,6 +509,18 @@ def rolling_backtest(spark: SparkSession, base: str) -> DataFrame:
     return backtest.rolling_backtest(spark, _tx(spark, base))
 
 
+def history_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """The three classifiers fitted with and without merchant and card history, compared on the test rows."""
+    return richer_models.history_model_comparison(spark, _tx(spark, base), scratch_path(spark, "history-models"))
+
+
+def daily_review_queue(spark: SparkSession, base: str, saved: str | None = None) -> DataFrame:
+    """Landed payments scored by the logistic model, the riskiest percent of each arrival day flagged."""
+    root = scratch_path(spark, "review-days")
+    payments = arrival_queue.first_versions(_landed_feed(spark, base, root))
+    return arrival_queue.arrival_queues(fitted_model(spark, base, "logistic", saved), payments, root)
+
+
 def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
     """How much each model's ranking of the test rows suffers when one input column is shuffled."""
     tx = _tx(spark, base)
