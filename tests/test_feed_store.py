@@ -1,10 +1,11 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from txnrisk.operators import insights, merge, profiles
+from txnrisk.operators import features, insights, merge, profiles, summaries
 from txnrisk.operators import store_sql
 from txnrisk.plans import jobs
 from txnrisk.sources import feed
@@ -133,14 +134,40 @@ def test_filter_flag_default_and_strict(spark):
     assert [r["row_key"] for r in profiles.filter_flag(store, strict=True).collect()] == ["a"]
 
 
-def test_reconciliation_signals_failure(spark, odd):
-    checks = jobs.report_reconciliation(spark, odd)
-    failed = insights.signal_failures(checks)
-    assert "split_rows_vs_total" in failed
+def test_changed_results_fail_the_reconciliation(spark, odd, scratch_dir):
+    from txnrisk.plans import pipeline, reports
+    from txnrisk.sources import tables
+    tx = tables.card_txns(spark, odd)
+    assert all(r.passed for r in pipeline.check_reports(spark, tx, scratch_dir).collect())
+    like = reports.run_sql_reports(spark, tx, list(insights.RECONCILED_REPORTS)) | {
+        "channel_summary": summaries.channel_summary(tx), "hour_summary": summaries.hour_summary(tx),
+        "time_split_stats": features.time_split_stats(tx)}
+    # The test loses the hour 12 from the written file.
+    like["hour_summary"].filter("txn_hour <> 12").write.mode("overwrite").option("header", True).csv(f"{scratch_dir}/summaries/hour_summary")
+    written = {n: spark.read.schema(df.schema).option("header", True).csv(
+        f"{scratch_dir}/{'reports' if n in insights.RECONCILED_REPORTS else 'summaries'}/{n}") for n, df in like.items()}
+    checks = insights.reconcile_totals(tx, written)
+    assert insights.signal_failures(checks) == ["hour_txns_vs_total"]
     with pytest.raises(insights.ReconciliationError):
         insights.signal_failures(checks, strict=True)
 
 
+def test_reconciliation_of_an_empty_table(spark, odd, scratch_dir):
+    from txnrisk.plans import pipeline
+    from txnrisk.sources import tables
+    checks = pipeline.check_reports(spark, tables.card_txns(spark, odd).filter("false"), scratch_dir).collect()
+    assert len(checks) == 7 and all(r.passed for r in checks)
+
+
+def test_a_whole_run_writes_where_it_is_told(spark, sf0001, scratch_dir, capsys):
+    from txnrisk.__main__ import main
+    out = os.path.join(scratch_dir, "run")
+    main(["sql_report_run", sf0001, "--out", out])
+    assert set(os.listdir(out)) == {"reports"} and "fraud_by_hour" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["distinct_cards", sf0001, "--out", out])
+
+
 def test_ingest_skips_unless_overwrite_and_rejects_missing(spark, sf0001, scratch_dir):
     from txnrisk.sources import tables, zones
     src = tables.table_path(sf0001, "txn_lines")

@@ -1,6 +1,7 @@
 """Run a named job: ``python -m txnrisk <job> <dataset folder> [--show N | --out PATH]``.
 
-With ``spark-submit`` the cluster's master and settings apply; run directly,
+Whole runs (those with an ``out`` parameter) write all their tables, reports and models under PATH, others their result.
+PATH must be new, so that no earlier output is replaced. With ``spark-submit`` the cluster's master and settings apply; run directly,
 a local session on all cores is created.
 """
 
@@ -13,6 +14,7 @@ import os
 from pyspark.sql import SparkSession
 
 from txnrisk.plans import jobs
+from txnrisk.sources import zones
 
 
 def available_jobs() -> list[str]:
@@ -26,16 +28,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("dataset", help="folder holding <table>.parquet datasets")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    parser.add_argument("--out", help="new folder for everything that a whole run writes, or for another job's result as Parquet")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"txnrisk-{args.job}")
     if "PYSPARK_GATEWAY_PORT" not in os.environ and not SparkSession.getActiveSession():  # not launched by spark-submit
         builder = builder.master("local[*]").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.dataset)
+    if args.out and zones.exists(spark, args.out):
+        parser.error(f"{args.out} exists already")
+    job = getattr(jobs, args.job)
+    if args.out and "out" in inspect.signature(job).parameters:
+        job(spark, args.dataset, out=args.out).show(args.show, truncate=False)
+        return
+    result = job(spark, args.dataset)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -198,65 +198,47 @@ def reconcile_channel(tx: DataFrame) -> DataFrame:
     return out.withColumn("passed", passed)
 
 
-RECONCILIATION_CHECKS = [
-    "records_vs_q1_total", "q2_txns_vs_total", "q2_fraud_vs_total_fraud", "channel_fraud_vs_total_fraud",
-    "hour_txns_vs_total", "q6_txns_vs_total", "split_rows_vs_total",
-]
+#: Written tables whose totals ``reconcile_totals`` checks: three reports and three summaries.
+RECONCILED_REPORTS = ("overall_fraud", "fraud_by_category", "fraud_by_month")
+RECONCILED_SUMMARIES = ("channel_summary", "hour_summary", "time_split_stats")
 
 
-def reconcile_totals(tx: DataFrame) -> DataFrame:
-    """The seven total checks between the pipeline's summaries and the SQL reports.
+def reconcile_totals(tx: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    """Seven checks of the written reports and summaries against the totals of ``tx``: both values and ``passed``.
 
-    A few grouped passes feed all seven: one global aggregate (rows, label sum, split
-    sides), the overall report, and one grouping-sets pass that builds the
-    category, channel, hour and month summaries together. Segment sums are
-    then totalled over the small grouped table. All sides end in one row,
-    so the checks are assembled without any join of data.
+    ``written`` holds the tables named above as they were read back, so a file that was changed or lost rows fails its
+    check. Rows without a time are on neither side of the split and are added to it. ``tx`` is read once.
     """
-    month = F.month("transaction_ts")
-    totals = tx.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.sum("is_fraud").cast("long").alias("total_fraud"),
-        (F.count_if(month.between(1, 9)) + F.count_if(month.between(10, 12))).alias("split_rows"),
-    )
-    q1 = summaries.overall_fraud(tx).select(F.col("total_txns").alias("q1_total"))
-    segs = {"merchant_category": F.col("merchant_category"), "channel": F.col("channel"),
-            "txn_hour": F.hour("transaction_ts"), "txn_month": month}
-    measures = summaries.segment_measures(tx, segs)
-    names = list(segs)
-
-    def side(key: str, denominator: str, column: str, alias: str) -> DataFrame:
-        part = summaries.segment_summary(measures, names, key, denominator, False)
-        return part.agg(F.sum(column).cast("long").alias(alias))
-
-    sides = [
-        totals, q1,
-        side("merchant_category", "rows", "txns", "q2_txns"),
-        side("merchant_category", "rows", "fraud_txns", "q2_fraud"),
-        side("channel", "labelled", "fraud_txns", "channel_fraud"),
-        side("txn_hour", "labelled", "txns", "hour_txns"),
-        side("txn_month", "rows", "txns", "q6_txns"),
-    ]
-    # Every side is a single row; stacking them keeps the checks a union of one-row results.
-    values = None
-    for df in sides:
-        melted = df.select(F.explode(F.map_from_arrays(
-            F.array(*[F.lit(c) for c in df.columns]), F.array(*[F.col(c).cast("long") for c in df.columns]))))
-        values = melted if values is None else values.unionByName(melted)
-    v = values.groupBy().pivot("key", [
-        "total", "total_fraud", "split_rows", "q1_total", "q2_txns", "q2_fraud", "channel_fraud",
-        "hour_txns", "q6_txns"]).agg(F.first("value"))
-    pairs = [
-        ("records_vs_q1_total", "total", "q1_total"), ("q2_txns_vs_total", "q2_txns", "total"),
-        ("q2_fraud_vs_total_fraud", "q2_fraud", "total_fraud"),
-        ("channel_fraud_vs_total_fraud", "channel_fraud", "total_fraud"),
-        ("hour_txns_vs_total", "hour_txns", "total"), ("q6_txns_vs_total", "q6_txns", "total"),
-        ("split_rows_vs_total", "split_rows", "total"),
+    totals = tx.agg(F.count(F.lit(1)).alias("rows"), F.sum("is_fraud").cast("long").alias("frauds"),
+                    F.count_if(F.col("transaction_ts").isNull()).alias("untimed"))
+
+    def total(name: str, column: str) -> DataFrame:
+        return written[name].agg(F.sum(column).cast("long").alias("value"))
+
+    checks = [
+        ("records_vs_q1_total", "rows", total("overall_fraud", "total_txns")),
+        ("q2_txns_vs_total", "rows", total("fraud_by_category", "txns")),
+        ("q2_fraud_vs_total_fraud", "frauds", total("fraud_by_category", "fraud_txns")),
+        ("channel_fraud_vs_total_fraud", "frauds", total("channel_summary", "fraud_txns")),
+        ("hour_txns_vs_total", "rows", total("hour_summary", "txns")),
+        ("q6_txns_vs_total", "rows", total("fraud_by_month", "txns")),
+        ("split_rows_vs_total", "rows", total("time_split_stats", "rows")),
     ]
-    rows = v.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("check"), F.col(a).alias("value_a"), F.col(b).alias("value_b"))
-        for name, a, b in pairs])))
-    return rows.withColumn("passed", F.col("value_a").eqNullSafe(F.col("value_b")))
+    found = None
+    for name, _, value in checks:
+        row = value.select(F.lit(name).alias("check"), "value")
+        found = row if found is None else found.unionByName(row)
+    # Every table here has seven rows at most, so the totals can go to each of them.
+    against = F.create_map(*[F.lit(x) for name, column, _ in checks for x in (name, column)])[F.col("check")]
+    counted = against == "rows"
+    value = F.when(counted, F.coalesce("value", F.lit(0))).otherwise(F.col("value")) + F.when(
+        F.col("check") == "split_rows_vs_total", F.col("untimed")).otherwise(0)
+    rows = found.join(F.broadcast(totals), F.lit(True)).select(
+        "check", value.alias("written"), F.when(counted, F.col("rows")).otherwise(F.col("frauds")).alias("total"))
+    first = F.col("check") == "records_vs_q1_total"
+    return rows.select("check", F.when(first, F.col("total")).otherwise(F.col("written")).alias("value_a"),
+                       F.when(first, F.col("written")).otherwise(F.col("total")).alias("value_b"),
+                       F.col("written").eqNullSafe(F.col("total")).alias("passed"))
 
 
 class ReconciliationError(AssertionError):

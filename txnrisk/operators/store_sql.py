@@ -112,8 +112,9 @@ FROM qs FULL OUTER JOIN c ON qs.channel IS NOT DISTINCT FROM c.channel
 
 REPORT_RECONCILIATION = """
 WITH t AS (SELECT count(*) AS total, CAST(sum(is_fraud) AS BIGINT) AS fraud,
-                  count(*) FILTER (WHERE month(transaction_ts) BETWEEN 1 AND 9)
-                  + count(*) FILTER (WHERE month(transaction_ts) BETWEEN 10 AND 12) AS split_rows
+                  count(*) FILTER (WHERE transaction_ts < TIMESTAMP '2025-10-01')
+                  + count(*) FILTER (WHERE transaction_ts >= TIMESTAMP '2025-10-01')
+                  + count(*) FILTER (WHERE transaction_ts IS NULL) AS split_rows
            FROM card_txns),
 v AS (
   SELECT 'records_vs_q1_total' AS "check", total AS value_a, total AS value_b FROM t

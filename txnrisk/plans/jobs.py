@@ -429,10 +429,8 @@ def headline_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    """The seven checks, written once; failed checks are logged as a warning."""
-    checks = files.write_parquet(insights.reconcile_totals(_tx(spark, base)), scratch_path(spark, "reconciliation"))
-    insights.signal_failures(checks)
-    return checks
+    """The seven checks of the written reports and summaries; fails if one does."""
+    return pipeline.check_reports(spark, _tx(spark, base), scratch_path(spark, "reconciliation"))
 
 
 # ---------------------------------------------------------------- writers and catalog
@@ -530,26 +528,26 @@ def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole jobs
 
-def sql_report_run(spark: SparkSession, base: str) -> DataFrame:
+def sql_report_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The eight SQL reports written as CSV files; returns (report, path, rows)."""
-    return pipeline.run_sql_report_job(spark, _tx(spark, base), scratch_path(spark, "sql-reports"))
+    return pipeline.run_sql_report_job(spark, _tx(spark, base), out or scratch_path(spark, "sql-reports"))
 
 
-def fraud_analysis_run(spark: SparkSession, base: str) -> DataFrame:
+def fraud_analysis_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The whole batch analysis; returns the metrics document."""
     return pipeline.run_fraud_analysis(spark, _tx(spark, base), tables.state_regions(spark, base),
-                                       scratch_path(spark, "fraud-analysis"))
+                                       out or scratch_path(spark, "fraud-analysis"))
 
 
-def csv_reports(spark: SparkSession, base: str) -> DataFrame:
+def csv_reports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The eight SQL reports over the CSV files under the path ``base``; fails if the written totals disagree."""
-    return reports.reports_from_csv(spark, base, scratch_path(spark, "csv-reports"))
+    return reports.reports_from_csv(spark, base, out or scratch_path(spark, "csv-reports"))
 
 
-def csv_analysis(spark: SparkSession, base: str) -> DataFrame:
+def csv_analysis(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The whole batch analysis over the well-formed lines of the CSV files under the path ``base``."""
     tx = feed.feed_rows(feed.parse_lines(tables.spread(feed.csv_lines(spark, base))))
-    out = scratch_path(spark, "csv-analysis")
+    out = out or scratch_path(spark, "csv-analysis")
     stored = files.write_parquet(tx.select(*TRANSACTION_COLUMNS), f"{out}/transactions")
     return pipeline.run_fraud_analysis(spark, stored, tables.state_regions(spark), out)
 
@@ -559,10 +557,10 @@ def write_run_metrics(spark: SparkSession, base: str) -> DataFrame:
     return fraud_analysis_run(spark, base)
 
 
-def land_and_analyse_run(spark: SparkSession, base: str) -> DataFrame:
+def land_and_analyse_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Land the feed, audit it, merge it into the table and run the batch analysis."""
     return pipeline.land_and_analyse(spark, pipeline.feed_source_path(base), _tx(spark, base),
-                                     tables.state_regions(spark, base), scratch_path(spark, "land-and-analyse"))
+                                     tables.state_regions(spark, base), out or scratch_path(spark, "land-and-analyse"))
 
 
 # ---------------------------------------------------------------- screening

@@ -25,7 +25,7 @@ from txnrisk.functions.features import age_group, amount_band
 from txnrisk.operators import evaluation, features, insights, models, quality, ranking, summaries
 from txnrisk.operators.merge import merge_feed
 from txnrisk.plans.parallel import run_concurrently
-from txnrisk.plans.reports import run_sql_reports, write_reports
+from txnrisk.plans.reports import read_reports, run_sql_reports, write_reports
 from txnrisk.sources import feed, files, zones
 from txnrisk.sources.files import PROCESSED_COLUMNS
 from txnrisk.sources.tables import spread, table_path
@@ -121,11 +121,34 @@ def evaluate_scored(scored: DataFrame, name: str, work: str) -> dict:
             "test_frauds": area["frauds"], "queues": queues, "confusion_top1": cells}
 
 
+def reconcile_written(spark: SparkSession, tx: DataFrame, named: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the reports to check under ``out``, and check them and the summaries that are written there already.
+
+    ``named`` gives the summaries' columns. The seven checks are written too and returned as read back.
+    """
+    reports = run_sql_reports(spark, tx, list(insights.RECONCILED_REPORTS))
+    write_reports(reports, f"{out}/reports")
+    written = read_reports(spark, f"{out}/reports", reports) | read_reports(
+        spark, f"{out}/summaries", {name: named[name] for name in insights.RECONCILED_SUMMARIES})
+    return files.write_parquet(insights.reconcile_totals(tx, written).coalesce(1), f"{out}/reconciliation")
+
+
+def check_reports(spark: SparkSession, tx: DataFrame, out: str) -> DataFrame:
+    """Write the summaries and reports under ``out`` and check their totals; a wrong one fails the run."""
+    named = {"channel_summary": summaries.channel_summary(tx), "hour_summary": summaries.hour_summary(tx),
+             "time_split_stats": features.time_split_stats(tx)}
+    write_summaries(named, f"{out}/summaries")
+    checks = reconcile_written(spark, tx, named, out)
+    insights.signal_failures(checks, strict=True)
+    return checks
+
+
 def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, out: str,
-                       model_kinds: tuple[str, ...] = MODEL_KINDS, strict: bool = False) -> DataFrame:
+                       model_kinds: tuple[str, ...] = MODEL_KINDS, strict: bool = True) -> DataFrame:
     """Run the whole analysis writing under ``out``; return the metrics document read back (one row).
 
-    Totals that disagree are logged and listed in the document; with ``strict`` they fail the run once it is written.
+    Written totals that disagree with the data are listed in the document and fail the run once it is written; without
+    ``strict`` they are only logged.
     """
     out = out.rstrip("/")
     clock = StageClock()
@@ -143,7 +166,8 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
     clock.tick("enrich_and_write_processed")
 
     base = processed.select(*PROCESSED_COLUMNS[:16])
-    paths = write_summaries(named_summaries(base, regions, f"{out}/work"), f"{out}/summaries")
+    named = named_summaries(base, regions, f"{out}/work") | {"time_split_stats": features.time_split_stats(base)}
+    paths = write_summaries(named, f"{out}/summaries")
     metrics["summaries"] = paths
     profile = spark.read.schema(summaries.card_risk_profile(base).schema).options(
         header=True, **files.EXACT_TEXT).csv(paths["card_risk_profile"])
@@ -152,7 +176,8 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
     metrics["distinct_cards"] = _rows(summaries.distinct_cards(profile))[0]["cards"]
     clock.tick("summaries")
 
-    metrics["split"] = _rows(features.time_split_stats(base))
+    split = read_reports(spark, f"{out}/summaries", {"time_split_stats": named["time_split_stats"]})
+    metrics["split"] = _rows(split["time_split_stats"])
     metrics["class_weights"] = _rows(features.class_weights(base))
     fitted = models.train_models(base, model_kinds)
     for kind, model in fitted.items():
@@ -171,7 +196,7 @@ def run_fraud_analysis(spark: SparkSession, tx: DataFrame, regions: DataFrame, o
         metrics["logistic_coefficients"] = _rows(models.logistic_coefficients(fitted["logistic"], spark))
     clock.tick("evaluate")
 
-    checks = insights.reconcile_totals(base)
+    checks = reconcile_written(spark, base, named, out)
     metrics["reconciliation"] = _rows(checks)
     metrics["reconciliation_failed"] = insights.signal_failures(checks)
     clock.tick("reconcile")
