@@ -31,6 +31,16 @@ def test_counts_equal_a_plain_recount(spark):
         assert not (row.kept and row.base_failed)
 
 
+def test_windows_that_share_a_hash_are_told_apart(spark, monkeypatch):
+    real = quality_rules.F.xxhash64
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *columns: real(*columns) % 3)
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(k)) for _ in range(80)) for k in (3, 5, 9, 30, 1000) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = quality_rules.judged(docs).orderBy("doc_id").collect()
+    assert [row.n_repeat_words for row in rows] == [counted(text)[4] for text in texts]
+
+
 def test_clean_prose_stays_and_junk_goes(spark):
     clean = " ".join(f"the road to town{i} and its bridge{i}" for i in range(12))
     junk = [clean.replace(" ", "*** "), clean.upper().replace(" ", "!! "), "buy now " * 40, "short text", None]

@@ -43,8 +43,10 @@ BASE_RULES = ("too_short", "repeated_words")
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with counts of words, their characters, symbols, lines and repetitions in ``text``.
 
-    Three-word windows are compared by hash: each hash is stored with its place in one number, so that one sort of
-    numbers brings equal windows together. The place takes as many bits as the text needs.
+    Three-word windows are compared by hash first: each hash is stored with its place in one number, so that one sort of
+    numbers brings equal windows together. The place takes as many bits as the text needs. Only windows whose hash
+    occurs again are then compared by their words, so the counts are exact however long the text is. Rows that repeat
+    an id are counted each on their own.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     windows = F.greatest(F.col("_n") - 2, F.lit(0))
@@ -59,18 +61,25 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     def same(x: Column, other: Column) -> Column:
         return F.coalesce(F.call_function("shiftright", x.bitwiseXOR(other), F.col("_bits")) == 0, F.lit(False))
 
-    def repeated(x: Column, i: Column) -> Column:
+    def alike(x: Column, i: Column) -> Column:
         return same(x, F.get("_windows", i - 1)) | same(x, F.get("_windows", i + 1))
 
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    covered = F.transform("_repeated", lambda x: F.sequence(x.bitwiseAND(place), x.bitwiseAND(place) + 2))
+    def spelled(x: Column) -> Column:
+        place = x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1).cast("int")
+        return F.struct(F.array_join(F.slice("_words", place + 1, F.lit(3)), " ").alias("words"), place.alias("place"))
+
+    def repeated(x: Column, i: Column) -> Column:
+        return (x["words"] == F.get("_alike", i - 1)["words"]) | (x["words"] == F.get("_alike", i + 1)["words"])
+
+    covered = F.transform("_repeated", lambda x: F.sequence(x["place"], x["place"] + 2))
     return (
         docs.withColumn("_words", F.filter(F.split(whole, SPACE), lambda w: w != ""))
         .withColumn("_lines", F.filter(F.split(whole, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))))
         .withColumn("_n", F.size("_words"))
         .withColumn("_bits", bits)
         .withColumn("_windows", F.sort_array(marked))
-        .withColumn("_repeated", F.filter("_windows", repeated))
+        .withColumn("_alike", F.sort_array(F.transform(F.filter("_windows", alike), spelled)))
+        .withColumn("_repeated", F.filter("_alike", repeated))
         .withColumns(
             {
                 "n_words": F.col("_n").cast("long"),
@@ -82,7 +91,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                 "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*sorted(set(STOP_WORDS))))).cast("long"),
             }
         )
-        .drop("_words", "_lines", "_n", "_bits", "_windows", "_repeated")
+        .drop("_words", "_lines", "_n", "_bits", "_windows", "_alike", "_repeated")
     )
 
 
