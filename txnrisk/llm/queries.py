@@ -112,7 +112,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its tokens before and after e-mail addresses are masked."""
-    return token_counts.recounted(spark, table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+    rows = token_counts.recounted(spark, table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+    return rows.select("doc_id", *token_counts.COUNTS)
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
