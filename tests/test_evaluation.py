@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from txnrisk.operators import evaluation
 from txnrisk.operators import evaluation_sql as sql
 from txnrisk.plans import jobs
+from txnrisk.sources import broadcast
 
 CASES = [
     ("model_auc", jobs.model_auc, sql.MODEL_AUC),
@@ -65,6 +67,14 @@ def test_queue_counts_example_arithmetic(spark):
     assert cells == {(1, 1): 312, (0, 1): 2290, (1, 0): 1010, (0, 0): 248047}
 
 
+def test_a_stored_side_is_broadcast_only_while_small(spark):
+    small = spark.range(5).withColumn("x", F.rand())
+    for most, hinted in ((5, True), (4, False)):
+        stored = broadcast.stored_broadcast(small, most)
+        assert ("ResolvedHint" in stored._jdf.queryExecution().analyzed().toString()) == hinted
+        assert stored.collect() == stored.collect() and stored.count() == 5
+
+
 def test_review_queue_approx_within_rank_bound(spark, sf001):
     got = jobs.review_queue_approx(spark, sf001).toPandas()
     ev = duck(sf001, f"WITH {sql.EVALSET} SELECT model, score, label FROM ev")

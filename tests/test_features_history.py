@@ -130,6 +130,10 @@ def test_quality_counts_duplicates_with_null_ids(spark):
                        (None, None, "C", 1.0, 1), (None, None, "C", 1.0, 0)])
     r = quality.quality_report(tx).first()
     assert (r["records"], r["non_positive_amounts"], r["invalid_labels"], r["duplicate_ids"]) == (5, 1, 1, 3)
+    every = quality.quality_counters(tx).first().asDict()
+    assert {k: every[k] for k in r.asDict()} == r.asDict()
+    assert (every["nulls_transaction_id"], every["nulls_is_fraud"]) == (2, 1)
+    assert quality.quality_counters(tx.limit(0)).first()["duplicate_ids"] == 0
 
 
 def test_validation_accounts_for_every_row(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.evaluation import score_curve
-from txnrisk.sources.broadcast import bounded_broadcast
+from txnrisk.sources.broadcast import stored_broadcast
 
 BANDS = 10
 
@@ -34,7 +34,7 @@ def score_drift(train: DataFrame, test: DataFrame, tx: DataFrame) -> DataFrame:
     index. Models that lack one side are left out.
     """
     best = best_scores(train)
-    cuts = bounded_broadcast(band_cuts(best), 10_000)  # one row per model
+    cuts = stored_broadcast(band_cuts(best), 10_000)  # one row per model
     sides = best.withColumn("side", F.lit("train")).unionByName(best_scores(test).withColumn("side", F.lit("test")))
     labels = (tx.filter(F.col("transaction_id").isNotNull() & F.col("is_fraud").isin(0, 1))
               .groupBy("transaction_id").agg(F.max("is_fraud").alias("label")))

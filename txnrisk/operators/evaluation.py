@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.measures import cents, round_ratio
-from txnrisk.sources.broadcast import bounded_broadcast
+from txnrisk.sources.broadcast import stored_broadcast
 
 FRACTIONS = (0.01, 0.05)
 _WIDE = "decimal(38,0)"
@@ -200,7 +200,7 @@ def review_queue(scores: DataFrame, tx: DataFrame, fractions: Sequence[float] =
     evalset = evaluation_set(scores, tx)
     thresholds = queue_stats(score_curve(evalset), fractions).select("model", "fraction", "threshold")
     # One row per (model, fraction): bounded by the number of models.
-    thresholds = bounded_broadcast(thresholds, 10_000)
+    thresholds = stored_broadcast(thresholds, 10_000)
     flagged = evalset.join(thresholds, on="model", how="inner").filter(F.col("score") >= F.col("threshold"))
     return flagged.select("model", "fraction", "transaction_id", "score",
                           F.col("label").alias("is_fraud"), "threshold")
@@ -269,7 +269,7 @@ def review_queue_approx(scores: DataFrame, tx: DataFrame, fractions: Sequence[fl
     sketch = evalset.groupBy("model").agg(F.percentile_approx("score", qs, accuracy).alias("_t"))
     thresholds = sketch.select("model", F.inline(F.arrays_zip(
         F.array(*[F.lit(float(f)) for f in fractions]).alias("fraction"), F.col("_t").alias("threshold"))))
-    thresholds = bounded_broadcast(thresholds, 10_000)
+    thresholds = stored_broadcast(thresholds, 10_000)
     joined = evalset.join(thresholds, on="model", how="inner")
     flagged = F.col("score") >= F.col("threshold")
     return (joined.groupBy("model", "fraction", "threshold")
