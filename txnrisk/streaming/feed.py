@@ -34,7 +34,17 @@ from txnrisk.sources.feed import FEED_COLUMNS, arrival_date, parse_lines
 INGEST_COLUMNS = FEED_COLUMNS + ["arrival_date"]
 
 
-def landed_lines(spark: SparkSession, landing_glob: str, files_per_batch: int = 1) -> DataFrame:
+#: Bytes of the files that a micro-batch takes up together. Every batch has costs of its own, and later ones read what
+#: earlier ones stored, so a backlog of many small files must not make as many batches.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def batch_limit(files_per_batch: int | None = None) -> dict[str, int]:
+    """Options of a file stream for batches of so many files, or of about ``BATCH_BYTES`` each."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
+def landed_lines(spark: SparkSession, landing_glob: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``file_name, block, line`` from landed files, each file read by as many tasks as it has blocks.
 
     ``file_name`` is the path from its ``landing/`` folder on, ``block`` the
@@ -42,7 +52,7 @@ def landed_lines(spark: SparkSession, landing_glob: str, files_per_batch: int =
     the file's last newline is not a line.
     """
     return (spark.readStream.format("text").option("lineSep", "\n")
-            .option("maxFilesPerTrigger", files_per_batch).load(landing_glob)
+            .options(**batch_limit(files_per_batch)).load(landing_glob)
             .select(F.regexp_extract(F.col("_metadata.file_path"), r"(landing/.*)$", 1).alias("file_name"),
                     F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
 
@@ -82,7 +92,7 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 
 def start_ingest(spark: SparkSession, landing_glob: str, store: str, quarantine: str, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Ingest landed files: parse, keep the first version of each transaction id, quarantine malformed lines.
 
     "First" is by (arrival date, file name, line number), whatever order the
@@ -163,7 +173,7 @@ def ingested(spark: SparkSession, store: str) -> DataFrame:
 
 
 def start_late_router(spark: SparkSession, landing_glob: str, late: str, on_time: str, checkpoint: str,
-                      files_per_batch: int = 1, lateness_days: int = 2) -> StreamingQuery:
+                      files_per_batch: int | None = None, lateness_days: int = 2) -> StreamingQuery:
     """Route every parsed line timed before (arrival day - ``lateness_days``) to the late table; pass the rest on."""
     landed = landed_lines(spark, landing_glob, files_per_batch)
 
