@@ -3,7 +3,7 @@
 import os
 
 from txnrisk.schema import TRANSACTION_HEADER
-from txnrisk.streaming import feed
+from txnrisk.streaming import card_profiles, feed
 
 
 def land(folder, files=6):
@@ -24,3 +24,12 @@ def test_ingest_takes_small_files_together(spark, scratch_dir):
     feed.start_ingest(spark, land(scratch_dir), store, f"{scratch_dir}/bad", f"{scratch_dir}/checkpoint").awaitTermination()
     assert batches(f"{store}/rows") == ["batch_id=0"]
     assert {r.transaction_id for r in feed.ingested(spark, store).collect()} == {f"T{n}" for n in range(6)}
+
+
+def test_profile_refresh_takes_small_files_together(spark, scratch_dir):
+    store, landed = f"{scratch_dir}/store", land(scratch_dir)
+    tx = spark.createDataFrame([], feed.STORE_SCHEMA).drop("file_name", "line_no", "arrival_date")
+    card_profiles.create_store(tx, store)
+    card_profiles.start_profile_refresh(spark, landed, tx, store, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert batches(f"{store}/versions") == ["batch_id=0"]
+    assert [(r.card_id, r.txns) for r in card_profiles.current_profiles(spark, store).collect()] == [("C1", 6)]

@@ -41,7 +41,7 @@ def create_store(tx: DataFrame, store: str) -> None:
 
 
 def start_profile_refresh(spark: SparkSession, landing_glob: str, tx: DataFrame, store: str, checkpoint: str,
-                          files_per_batch: int = 1) -> StreamingQuery:
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Bring the profiles of ``store`` up to date with landed files, in whatever order they arrive.
 
     ``tx`` is the stored history that ``create_store`` was given. The latest version of a transaction, by arrival date,
