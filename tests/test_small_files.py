@@ -26,6 +26,12 @@ def test_ingest_takes_small_files_together(spark, scratch_dir):
     assert {r.transaction_id for r in feed.ingested(spark, store).collect()} == {f"T{n}" for n in range(6)}
 
 
+def test_late_router_takes_small_files_together(spark, scratch_dir):
+    late = f"{scratch_dir}/late"
+    feed.start_late_router(spark, land(scratch_dir), late, f"{scratch_dir}/rest", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert batches(late) == ["batch_id=0"] and feed.read_sink(spark, late).count() == 6
+
+
 def test_profile_refresh_takes_small_files_together(spark, scratch_dir):
     store, landed = f"{scratch_dir}/store", land(scratch_dir)
     tx = spark.createDataFrame([], feed.STORE_SCHEMA).drop("file_name", "line_no", "arrival_date")
