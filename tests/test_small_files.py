@@ -3,7 +3,7 @@
 import os
 
 from txnrisk.schema import TRANSACTION_HEADER
-from txnrisk.streaming import card_profiles, feed
+from txnrisk.streaming import card_profiles, feed, profiles
 
 
 def land(folder, files=6):
@@ -39,3 +39,13 @@ def test_profile_refresh_takes_small_files_together(spark, scratch_dir):
     card_profiles.start_profile_refresh(spark, landed, tx, store, f"{scratch_dir}/checkpoint").awaitTermination()
     assert batches(f"{store}/versions") == ["batch_id=0"]
     assert [(r.card_id, r.txns) for r in card_profiles.current_profiles(spark, store).collect()] == [("C1", 6)]
+
+
+def test_profile_updates_take_small_files_together(spark, scratch_dir):
+    cells = spark.range(6).selectExpr("id put_id", "'C1' row_key", "'profile:risk_flag' qualifier", "concat('v', id) value",
+                                      "timestamp_ntz'2025-01-01 00:00:00' put_ts")
+    cells.repartition(6, "put_id").write.option("maxRecordsPerFile", 1).parquet(f"{scratch_dir}/cells")
+    updates = f"{scratch_dir}/updates"
+    profiles.start_profile_updates(spark, f"{scratch_dir}/cells", updates, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert batches(updates) == ["batch_id=0"]
+    assert [r.risk_flag for r in profiles.current_store(spark, updates).collect()] == ["v5"]

@@ -17,14 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.profiles import STORE_COLUMNS
 from txnrisk.schema import PROFILE_QUALIFIERS
-from txnrisk.streaming.feed import _write_batch, read_sink
+from txnrisk.streaming.feed import _write_batch, batch_limit, read_sink
 
 CELL_SCHEMA = "put_id long, row_key string, qualifier string, value string, put_ts timestamp_ntz"
 
 
 def start_profile_updates(spark: SparkSession, cells_path: str, updates: str, checkpoint: str,
-                          files_per_batch: int = 1) -> StreamingQuery:
-    cells = (spark.readStream.schema(CELL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    cells = (spark.readStream.schema(CELL_SCHEMA).options(**batch_limit(files_per_batch))
              .parquet(cells_path))
     version = F.struct("put_ts", "put_id")
     rows = cells.groupBy("row_key").agg(*[
