@@ -56,3 +56,17 @@ def test_any_order_gives_the_same_bursts(spark, scratch_dir):
     assert stream(spark, f"{scratch_dir}/a", [rows[:300], rows[300:]]) == want and len(want) > 20
     rng.shuffle(rows)
     assert stream(spark, f"{scratch_dir}/b", [rows[:100], rows[100:500], rows[500:]]) == want
+
+
+def test_runs_over_full_hours_and_few_shuffles(spark):
+    def at(seconds):
+        return START + dt.timedelta(seconds=seconds)
+
+    # One run over four hours, one within the last of them, and payments around a full hour that stand apart.
+    rows = [("C1", at(200 * i), f"a{i}", f"M{i % 3}") for i in range(50)] + [("C1", at(200 * 49 + 300), "b", None)]
+    rows += [("C2", at(480), "c", "M1"), ("C2", at(780), "d", "M1"), ("C2", at(780), "d", "M1")]
+    runs = bursts.payment_runs(spark.createDataFrame(rows, bursts.PAYMENTS_SCHEMA))
+    assert {tuple(r) for r in runs.collect()} == {
+        ("C1", at(0), at(9800), 50, 3), ("C1", at(10100), at(10100), 1, 0), ("C2", at(480), at(480), 1, 1), ("C2", at(780), at(780), 1, 1)}
+    plan = bursts.payment_runs(spark.createDataFrame(rows, bursts.PAYMENTS_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 6
