@@ -55,3 +55,11 @@ def test_predicted_and_real_rates_agree(spark):
     for low in (0, 0.5, 0.8):
         band = [(found["m", f"A{i}"], label) for i, (s, label) in enumerate(asked) if low <= s < low + 0.2]
         assert abs(sum(p for p, _ in band) - sum(y for _, y in band)) / len(band) < 0.06
+
+
+def test_scores_are_joined_once_for_all_models(spark):
+    tx = spark.createDataFrame([(f"T{i}", dt.datetime(2025, 11 + i % 2, 1), i % 3 % 2) for i in range(12)],
+                               "transaction_id string, transaction_ts timestamp_ntz, is_fraud int")
+    scores = tx.selectExpr("transaction_id", "explode(array('a', 'b', 'c')) as model", "rand(1) as score")
+    found = calibrated_scores(scores, tx)
+    assert found.count() == 18 and "Join" not in found._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,9 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.config import scratch_path
+from txnrisk.sources.files import write_parquet
+
 CALIBRATED_FROM = dt.datetime(2025, 12, 1)
 
 
@@ -26,9 +29,10 @@ def calibrated_scores(scores: DataFrame, tx: DataFrame, start: dt.datetime = CAL
 
     For each model, the best non-decreasing function of the score is fitted to the labels before ``start``. Equal scores
     are counted together first, so the fit grows with the number of distinct scores. Between learned scores the function
-    is a straight line, beyond them it stays level. A model without earlier labels gives NULL.
+    is a straight line, beyond them it stays level. A model without earlier labels gives NULL. The labelled scores are
+    written once, so that the join isn't done again for each model.
     """
-    rows = labelled_scores(scores, tx)
+    rows = write_parquet(labelled_scores(scores, tx), scratch_path(tx.sparkSession, "labelled-scores"))
     cut = F.lit(start.isoformat(" ")).cast("timestamp_ntz")
     later = rows.filter(F.col("first_ts") >= cut).select("model", "transaction_id", "score", "is_fraud")
     learned = (rows.filter((F.col("first_ts") < cut) & F.col("is_fraud").isNotNull()).groupBy("model", "score")
