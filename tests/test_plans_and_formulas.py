@@ -41,6 +41,14 @@ def test_month_filter_prunes_partitions(spark, sf001, scratch_dir):
     assert "PartitionFilters: [isnotnull(txn_month" in text and "(txn_month#" in text
 
 
+def test_a_month_is_written_by_no_more_tasks_than_its_size_needs(spark, sf001, scratch_dir):
+    from txnrisk.operators import features
+    rows = features.enrich(tables.card_txns(spark, sf001).repartition(6))
+    written = files.write_processed(rows, scratch_dir + "/dealt")
+    assert written.count() == rows.count()
+    assert len(written.inputFiles()) == rows.select("txn_month").distinct().count()
+
+
 def test_no_python_udf_in_query_plans(spark, sf001):
     for name in ["card_history_features", "parse_feed_lines", "model_auc", "headline_kpis",
                  "merge_feed_into_store", "card_profile_upsert", "scorecard", "validate_and_quarantine"]:
