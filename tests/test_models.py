@@ -1,4 +1,5 @@
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,12 @@ def test_training_without_fraud_is_an_error(spark):
     tx = spark.createDataFrame([tuple(r)], TRANSACTION_SCHEMA)
     with pytest.raises(ValueError, match="no fraud"):
         models.train(tx, "logistic")
+
+
+def test_every_core_gets_as_many_training_partitions(spark, sf0001, monkeypatch):
+    tx, cores, dealt = jobs._tx(spark, sf0001), spark.sparkContext.defaultParallelism, []
+    rows = models.labelled_training(models.model_rows(tx)).count()
+    monkeypatch.setattr(models, "ROWS_PER_TRAINING_PARTITION", rows // (cores + 1))
+    monkeypatch.setattr(models, "_classifier", lambda kind: SimpleNamespace(fit=lambda df: dealt.append(df.rdd.getNumPartitions())))
+    models.train(tx, "gbt")
+    assert dealt == [2 * cores]
