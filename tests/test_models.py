@@ -85,3 +85,10 @@ def test_every_core_gets_as_many_training_partitions(spark, sf0001, monkeypatch)
     monkeypatch.setattr(models, "_classifier", lambda kind: SimpleNamespace(fit=lambda df: dealt.append(df.rdd.getNumPartitions())))
     models.train(tx, "gbt")
     assert dealt == [2 * cores]
+
+
+def test_importances_encode_the_rows_once(spark, sf0001, monkeypatch):
+    encoded, stages = [], models.encoder_stages
+    monkeypatch.setattr(models, "encoder_stages", lambda *args: encoded.append(args) or stages(*args))
+    assert {r.model for r in jobs.feature_importance(spark, sf0001).collect()} == {"random_forest", "gbt"}
+    assert len(encoded) == 1
